@@ -36,6 +36,8 @@ BOOSTED_FINAL = dict(stepSize=0.015, maxDepth=6, subsamplingRate=1.0, featureSub
                      lossType="squared", maxBins=366)
 MAX_ROUNDS = 2000
 PATIENCE = 100
+# Rounds of the first early-stopping fit; doubled until the patience rule stops.
+FIRST_CHUNK = 200
 
 
 def training_frame(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str],
@@ -88,7 +90,7 @@ def patience_rule(losses: Sequence[float], patience: int = PATIENCE,
 
 def early_stopped_boosting(train: DataFrame, valid: DataFrame, label: str,
                            max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
-                           first_chunk: int | None = None, params: dict = BOOSTED,
+                           first_chunk: int = FIRST_CHUNK, params: dict = BOOSTED,
                            seed: int = SEED):
     """Boost until ``patience`` rounds bring no better validation loss.
 
@@ -99,7 +101,7 @@ def early_stopped_boosting(train: DataFrame, valid: DataFrame, label: str,
     ``max_rounds``. Returns the model (holding at least ``best_round`` trees) and
     the stopping record.
     """
-    m = min(max_rounds, first_chunk or max_rounds)
+    m = min(max_rounds, max(first_chunk, patience + 1))
     while True:
         model = fit_boosted(train, label, m, params, seed)
         losses = list(model.evaluateEachIteration(valid, "squared"))

@@ -24,11 +24,13 @@ broadcast once.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,10 @@ from storecast.session import scratch_path
 # Rows per NumPy block inside a task; bounds memory to rows × leaves × depth.
 BLOCK_CELLS = 4_000_000
 
+# Task functions of this module travel by value, so executors need only NumPy
+# and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class TreeTables:
@@ -215,12 +221,12 @@ def _blocks(n: int, tables: TreeTables) -> Iterator[slice]:
 def predict_frame(df: DataFrame, tables: TreeTables, features: Sequence[str],
                   out_col: str = "prediction") -> DataFrame:
     """Append the ensemble prediction to every row of ``df`` (a mapInPandas job)."""
-    bc = df.sparkSession.sparkContext.broadcast(tables)
+    bc = df.sparkSession.sparkContext.broadcast(dict(vars(tables)))
     features = list(features)
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.DoubleType())])
 
     def run(batches):
-        tab = bc.value
+        tab = TreeTables(**bc.value)
         for pdf in batches:
             X = pdf[features].to_numpy(dtype=float)
             pred = np.empty(len(pdf))
@@ -239,7 +245,7 @@ def shap_frame(df: DataFrame, tables: TreeTables, features: Sequence[str],
     work spreads over the cluster with the rows, and only the tree tables are
     shipped (broadcast once).
     """
-    bc = df.sparkSession.sparkContext.broadcast(tables)
+    bc = df.sparkSession.sparkContext.broadcast(dict(vars(tables)))
     features, keys = list(features), list(keys)
     base = expected_value(tables)
     key_fields = [df.schema[k] for k in keys]
@@ -249,7 +255,7 @@ def shap_frame(df: DataFrame, tables: TreeTables, features: Sequence[str],
     names = np.asarray(features, dtype=object)
 
     def run(batches):
-        tab = bc.value
+        tab = TreeTables(**bc.value)
         for pdf in batches:
             if pdf.empty:
                 continue
