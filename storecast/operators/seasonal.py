@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storecast.functions.expressions import round_money, trend_factor
 from storecast.operators import series as S
 
-# The forecast horizon of the reference: 548 days including a leap day.
+# The default forecast horizon: 548 days, 2023-01-01 to 2024-07-01, with a leap day.
 HORIZON_START = dt.date(2023, 1, 1)
 HORIZON_END = dt.date(2024, 7, 1)
 TARGETS = ("revenue", "cogs")

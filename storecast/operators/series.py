@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storecast.functions.expressions import nan_to_null, null_divide
 from storecast.operators.versions import first_version
 
-# The reference growth years and base year of the seasonal method.
+# Default growth years and base year of the seasonal method.
 GROWTH_YEARS = (2013, 2022)
 BASE_YEAR = 2022
 # Annual totals are spread over this many days to get a daily base level.

@@ -2,7 +2,7 @@
 
 Facts reach dimensions through left joins on their declared keys, so a fact row
 is never dropped or repeated: every dimension is unique on its key (products,
-zip areas and promotions by contract; orders after ``current_orders``).
+zip areas and promotions by their keys; orders after ``current_orders``).
 Dimension tables are small and bounded; Spark broadcasts them when the scan's
 size estimate is below ``spark.sql.autoBroadcastJoinThreshold`` and falls back
 to a sort-merge join otherwise. Fact-to-order joins are sort-merge joins on

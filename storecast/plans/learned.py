@@ -9,7 +9,7 @@ tables) is kept per session and input, so the queries that report on one run
 
 The boosting budget can be set per session with the Spark conf keys
 ``spark.storecast.boost.maxRounds`` and ``spark.storecast.boost.patience``; both default to
-the reference values (2000 rounds, patience 100).
+2000 rounds and a patience of 100.
 """
 
 from __future__ import annotations
