@@ -35,12 +35,17 @@ RELATIONSHIPS = (
 )
 
 
-def current_orders(shop_orders: DataFrame, with_count: bool = True) -> DataFrame:
+def current_orders(shop_orders: DataFrame, with_count: bool = True,
+                   cols: Sequence[str] | None = None) -> DataFrame:
     """Latest captured version of each order (greatest ``updated_at``).
 
     Exact repeats collapse; arrival time plays no part. ``version_count`` is the
-    number of distinct versions seen.
+    number of distinct versions seen. With ``cols`` only those columns are carried,
+    so the scan reads no other column.
     """
+    if cols is not None:
+        keep = ["order_id", "updated_at", *[c for c in cols if c not in ("order_id", "updated_at")]]
+        shop_orders = shop_orders.select(*keep)
     return latest_version(shop_orders, ["order_id"], "updated_at",
                           "version_count" if with_count else None)
 
@@ -77,7 +82,7 @@ def order_attributes(shop_orders: DataFrame, zip_areas: DataFrame | None = None,
                      cols: Sequence[str] = ("order_date", "customer_id", "order_status"),
                      geo_cols: Sequence[str] = ("region",)) -> DataFrame:
     """Current orders reduced to ``order_id`` and the requested attributes."""
-    cur = current_orders(shop_orders, with_count=False)
+    cur = current_orders(shop_orders, with_count=False, cols=[*cols, "zip"])
     if zip_areas is not None and geo_cols:
         cur = with_geography(cur.select("order_id", "zip", *cols), zip_areas, geo_cols)
         return cur.select("order_id", *cols, *geo_cols)

@@ -31,7 +31,8 @@ QUANTILE_ACCURACY = 10000
 
 def _orders(t: Tables, geo: bool = False) -> DataFrame:
     """Current orders: order_id, order_date, year_month and, with ``geo``, region."""
-    cur = star.current_orders(t.shop_orders, with_count=False)
+    cur = star.current_orders(t.shop_orders, with_count=False,
+                              cols=["order_date", *(["zip"] if geo else [])])
     if geo:
         cur = star.with_geography(cur.select("order_id", "order_date", "zip"), t.zip_areas,
                                   ["region"])
@@ -62,26 +63,41 @@ def _sum_line_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _lines_by_order_slice(t: Tables, by: Sequence[str], product_cols: Sequence[str] = (),
-                          geo: bool = False) -> DataFrame:
-    """Line measures per slice of order attributes (and product attributes)."""
-    totals = _line_totals(t, ["order_id", *product_cols])
-    joined = star.lookup(totals, _orders(t, geo), "order_id",
-                         ["order_date", "year_month", *(["region"] if geo else [])])
-    return _sum_line_totals(joined, by)
-
-
-def _shipments(t: Tables, geo: bool = False) -> DataFrame:
+                          geo: bool = False, orders: DataFrame | None = None) -> DataFrame:
+    """Line measures per slice of order attributes (and product attributes).
+
+    Without product attributes the lines are pre-aggregated per order: that
+    aggregate is hash-partitioned by order_id, which the order join reuses, so the
+    lines cross one shuffle as per-order partial sums. With product attributes a
+    per-(order, attribute) aggregate would need a second shuffle for the join, so
+    the priced lines join the orders directly and are summed after.
+    """
+    order_cols = ["order_date", "year_month", *(["region"] if geo else [])]
+    orders = orders if orders is not None else _orders(t, geo)
+    if product_cols:
+        lines = _priced_lines(t).select(
+            "order_id", *product_cols, F.lit(1).alias("line_rows"),
+            (F.col("quantity") * F.col("unit_price")).alias("revenue"),
+            (F.col("quantity") * F.col("cogs")).alias("cogs"))
+        return _sum_line_totals(star.lookup(lines, orders, "order_id", order_cols), by)
+    totals = _line_totals(t, ["order_id"])
+    return _sum_line_totals(star.lookup(totals, orders, "order_id", order_cols), by)
+
+
+def _shipments(t: Tables, geo: bool = False, orders: DataFrame | None = None) -> DataFrame:
     """Deliveries (one per order) with order date, wait days and, with ``geo``, region."""
     cols = ["order_date", "year_month", *(["region"] if geo else [])]
-    ships = star.lookup(star.distinct_deliveries(t.deliveries)
-                        .select("order_id", "delivery_date"), _orders(t, geo), "order_id", cols)
+    orders = orders if orders is not None else _orders(t, geo)
+    ships = star.lookup(star.distinct_deliveries(t.deliveries.select("order_id", "delivery_date")),
+                        orders, "order_id", cols)
     return ships.withColumn("wait_days", wait_days("order_date", "delivery_date"))
 
 
-def _by_order(fact: DataFrame, t: Tables, geo: bool = False) -> DataFrame:
+def _by_order(fact: DataFrame, t: Tables, geo: bool = False,
+              orders: DataFrame | None = None) -> DataFrame:
     """A fact keyed by order_id with its order's year_month (and region)."""
-    return star.lookup(fact, _orders(t, geo), "order_id",
-                       ["year_month", *(["region"] if geo else [])])
+    orders = orders if orders is not None else _orders(t, geo)
+    return star.lookup(fact, orders, "order_id", ["year_month", *(["region"] if geo else [])])
 
 
 def _by_product(fact: DataFrame, t: Tables) -> DataFrame:
@@ -423,13 +439,16 @@ def kpi_report_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's measures per order month, each fact aggregated alone."""
     t = Tables(spark, root)
     by = ["year_month"]
-    lines = _lines_by_order_slice(t, by)
-    orders = M.order_measures(_orders(t), by)
+    cur = _orders(t)
+    lines = _lines_by_order_slice(t, by, orders=cur)
+    orders = M.order_measures(cur, by)
     traffic = M.traffic_measures(
-        t.site_traffic.withColumn("year_month", year_month("traffic_date")), by)
-    returns = M.return_measures(_by_order(t.order_returns, t), by)
-    reviews = M.review_measures(_by_order(t.product_reviews, t), by)
-    ships = M.delivery_measures(_shipments(t), by)
+        t.site_traffic.select("sessions", year_month("traffic_date").alias("year_month")), by)
+    returns = M.return_measures(
+        _by_order(t.order_returns.select("order_id", "return_quantity"), t, orders=cur), by)
+    reviews = M.review_measures(
+        _by_order(t.product_reviews.select("order_id", "rating"), t, orders=cur), by)
+    ships = M.delivery_measures(_shipments(t, orders=cur), by)
     report = M.combine([lines, orders, traffic, returns, reviews, ships], by)
     return report.select(
         "year_month", "revenue", "cogs", M.gross_margin().alias("gross_margin"), "orders",
@@ -522,11 +541,14 @@ def kpi_report_by_region(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's measures per customer region; traffic keeps its total."""
     t = Tables(spark, root)
     by = ["region"]
-    lines = _lines_by_order_slice(t, by, geo=True)
-    orders = M.order_measures(_orders(t, geo=True), by)
-    returns = M.return_measures(_by_order(t.order_returns, t, geo=True), by)
-    reviews = M.review_measures(_by_order(t.product_reviews, t, geo=True), by)
-    ships = M.delivery_measures(_shipments(t, geo=True), by)
+    cur = _orders(t, geo=True)
+    lines = _lines_by_order_slice(t, by, geo=True, orders=cur)
+    orders = M.order_measures(cur, by)
+    returns = M.return_measures(
+        _by_order(t.order_returns.select("order_id", "return_quantity"), t, True, cur), by)
+    reviews = M.review_measures(
+        _by_order(t.product_reviews.select("order_id", "rating"), t, True, cur), by)
+    ships = M.delivery_measures(_shipments(t, geo=True, orders=cur), by)
     report = M.combine([lines, orders, returns, reviews, ships], by) \
         .withColumn("sessions", _total_sessions(t))
     return report.select(

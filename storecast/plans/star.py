@@ -73,7 +73,8 @@ def order_lines_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Every order line with its order, geography, product and promotion attributes."""
     t = Tables(spark, root)
     orders = star.with_geography(
-        star.current_orders(t.shop_orders, with_count=False)
+        star.current_orders(t.shop_orders, with_count=False,
+                            cols=["order_date", "customer_id", "order_status", "zip"])
         .select("order_id", "order_date", "customer_id", "order_status", "zip"),
         t.zip_areas).drop("zip")
     lines = t.order_lines.select("order_id", "product_id", "promo_id", "quantity", "unit_price")
@@ -104,7 +105,8 @@ def orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Each current order with its payment, delivery and region (one-to-one links)."""
     t = Tables(spark, root)
     orders = star.with_geography(
-        star.current_orders(t.shop_orders, with_count=False)
+        star.current_orders(t.shop_orders, with_count=False,
+                            cols=["order_date", "order_status", "zip"])
         .select("order_id", "order_date", "order_status", "zip"), t.zip_areas, ["region"])
     out = star.lookup(orders, star.distinct_payments(t.order_payments), "order_id",
                       ["payment_method", "payment_value"])
