@@ -599,3 +599,70 @@ FROM keys
 LEFT JOIN l ON l.k IS NOT DISTINCT FROM keys.k
 LEFT JOIN r ON r.k IS NOT DISTINCT FROM keys.k
 LEFT JOIN v ON v.k IS NOT DISTINCT FROM keys.k"""
+
+
+# --- inventory and payments ----------------------------------------------------------
+
+def stock_value_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Stock on hand, its value at list price, units sold and stockout share per
+    product category and snapshot month.
+
+    Snapshots are summed per product and month first (one partial row per product
+    and task), then matched to the bounded product dimension.
+    """
+    t = Tables(spark, root)
+    per_product = t.stock_snapshots.groupBy(
+        "product_id", year_month("snapshot_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("stock_on_hand").alias("stock_on_hand"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("stockout_flag").alias("stockouts"))
+    priced = star.lookup(per_product, star.product_attributes(t.products), "product_id",
+                         ["category", "price"])
+    agg = priced.groupBy("category", "year_month").agg(
+        F.sum("snapshots").cast("bigint").alias("snapshots"),
+        F.sum("stock_on_hand").cast("bigint").alias("stock_on_hand"),
+        F.coalesce(F.sum(F.col("stock_on_hand") * F.col("price")), F.lit(0)).cast(M.MONEY)
+        .alias("stock_value"),
+        F.sum("units_sold").cast("bigint").alias("units_sold"),
+        F.sum("stockouts").cast("bigint").alias("stockouts"))
+    return agg.select("category", "year_month", "snapshots", "stock_on_hand", "stock_value",
+                      "units_sold", (F.col("stockouts") / F.col("snapshots")).alias("stockout_share"))
+
+
+STOCK_VALUE_BY_CATEGORY_MONTH_SQL = f"""
+WITH {PRODUCTS_CTE}
+SELECT p.category, strftime(s.snapshot_date, '%Y%m') AS year_month, count(*)::BIGINT AS snapshots,
+       sum(s.stock_on_hand)::BIGINT AS stock_on_hand,
+       coalesce(sum(s.stock_on_hand * p.price), 0)::DECIMAL(38,2) AS stock_value,
+       sum(s.units_sold)::BIGINT AS units_sold,
+       sum(s.stockout_flag)::DOUBLE / count(*) AS stockout_share
+FROM stock_snapshots s LEFT JOIN prod p ON p.product_id = s.product_id GROUP BY ALL"""
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, payment value and mean installments per order month and payment
+    method, with the method's share of the month's paid orders."""
+    t = Tables(spark, root)
+    pays = star.lookup(star.distinct_payments(t.order_payments.select(
+        "order_id", "payment_method", "payment_value", "installments")), _orders(t), "order_id",
+        ["year_month"])
+    agg = pays.groupBy("year_month", "payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("payment_value"), F.lit(0)).cast(M.MONEY).alias("payment_value"),
+        F.avg("installments").alias("avg_installments"))
+    month_total = F.sum("orders").over(Window.partitionBy("year_month"))
+    return agg.select("year_month", "payment_method", "orders", "payment_value",
+                      "avg_installments", (F.col("orders") / month_total).alias("share"))
+
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT year_month, payment_method, orders, payment_value, avg_installments,
+       orders::DOUBLE / sum(orders) OVER (PARTITION BY year_month) AS share
+FROM (SELECT strftime(c.order_date, '%Y%m') AS year_month, p.payment_method,
+             count(*)::BIGINT AS orders,
+             coalesce(sum(p.payment_value), 0)::DECIMAL(38,2) AS payment_value,
+             avg(p.installments) AS avg_installments
+      FROM (SELECT DISTINCT * FROM order_payments) p LEFT JOIN cur c ON c.order_id = p.order_id
+      GROUP BY ALL)"""

@@ -27,6 +27,9 @@ CASES = [
     (R.kpi_report_monthly, R.KPI_REPORT_MONTHLY_SQL, ["year_month"]),
     (R.kpi_report_by_region, R.KPI_REPORT_BY_REGION_SQL, ["region"]),
     (R.kpi_report_by_category, R.KPI_REPORT_BY_CATEGORY_SQL, ["category"]),
+    (R.stock_value_by_category_month, R.STOCK_VALUE_BY_CATEGORY_MONTH_SQL,
+     ["category", "year_month"]),
+    (R.payment_mix_by_month, R.PAYMENT_MIX_BY_MONTH_SQL, ["year_month", "payment_method"]),
 ]
 
 
