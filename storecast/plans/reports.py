@@ -512,8 +512,8 @@ KPI_REPORT_MONTHLY_SQL = _kpi_sql("year_month", "strftime(traffic_date, '%Y%m')"
 def write_kpi_report_monthly(spark: SparkSession, root: str, out: str) -> int:
     """Write the monthly report partitioned by month, replacing only changed months.
 
-    The new report is compared with the stored one; only months whose row differs
-    are rewritten (dynamic partition overwrite). The changed rows are checkpointed
+    The new report is compared with the stored one (a null-safe row difference);
+    only months whose row differs are rewritten (dynamic partition overwrite). The changed rows are checkpointed
     into the shared checkpoint folder first, so the write never reads the folder it
     replaces. Returns the number of months written.
     """
@@ -527,7 +527,7 @@ def write_kpi_report_monthly(spark: SparkSession, root: str, out: str) -> int:
     except Exception:
         existing = None
     if existing is not None:
-        changed = report.join(existing.select(*report.columns), report.columns, "left_anti")
+        changed = report.exceptAll(existing.select(*report.columns))
     else:
         changed = report
     changed = changed.checkpoint()
