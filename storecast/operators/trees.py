@@ -83,30 +83,39 @@ def node_table(spark: SparkSession, model) -> pd.DataFrame:
 def tables_from_nodes(nodes: pd.DataFrame, weights: Sequence[float], n_features: int) -> TreeTables:
     """Build the per-leaf path arrays from a node table."""
     trees = []
-    for tree_id in range(len(weights)):
-        tn = nodes[nodes["treeID"] == tree_id].set_index("id")
+    for tree_id, tn in nodes.groupby("treeID", sort=True):
+        if tree_id >= len(weights):
+            continue
+        size = int(tn["id"].max()) + 1
+        left = np.full(size, -1, dtype=np.int64)
+        right = np.full(size, -1, dtype=np.int64)
+        feature = np.full(size, -1, dtype=np.int64)
+        thr = np.zeros(size)
+        weight = np.zeros(size)
+        value = np.zeros(size)
+        ids = tn["id"].to_numpy()
+        left[ids], right[ids] = tn["leftChild"].to_numpy(), tn["rightChild"].to_numpy()
+        feature[ids] = tn["featureIndex"].to_numpy()
+        thr[ids] = [t[0] if len(t) else 0.0 for t in tn["threshold"]]
+        weight[ids], value[ids] = tn["weight"].to_numpy(), tn["prediction"].to_numpy()
+        if (tn["numCategories"].to_numpy()[tn["leftChild"].to_numpy() >= 0] != -1).any():
+            raise ValueError("categorical splits are not supported")
         leaves = []
         stack = [(0, {})]
         while stack:
             nid, path = stack.pop()
-            node = tn.loc[nid]
-            left, right = int(node["leftChild"]), int(node["rightChild"])
-            if left < 0:
-                leaves.append((float(node["prediction"]), path))
+            if left[nid] < 0:
+                leaves.append((float(value[nid]), path))
                 continue
-            if int(node["numCategories"]) != -1:
-                raise ValueError("categorical splits are not supported")
-            f = int(node["featureIndex"])
-            thr = float(node["threshold"][0])
-            parent_w = float(node["weight"])
-            for child, go_left in ((left, True), (right, False)):
-                child_w = float(tn.loc[child]["weight"])
-                ratio = child_w / parent_w if parent_w > 0 else 0.0
+            f, t = int(feature[nid]), float(thr[nid])
+            parent_w = weight[nid]
+            for child, go_left in ((int(left[nid]), True), (int(right[nid]), False)):
+                ratio = weight[child] / parent_w if parent_w > 0 else 0.0
                 lo, hi, z = path.get(f, (-np.inf, np.inf, 1.0))
                 if go_left:
-                    hi = min(hi, thr)
+                    hi = min(hi, t)
                 else:
-                    lo = max(lo, thr)
+                    lo = max(lo, t)
                 new = dict(path)
                 new[f] = (lo, hi, z * ratio)
                 stack.append((child, new))

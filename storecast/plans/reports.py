@@ -235,10 +235,12 @@ def category_daily_sales(t: Tables) -> DataFrame:
 
     Lines without a known, dated order or a known category are left out.
     """
-    totals = _line_totals(t, ["order_id", "category"]).where(F.col("category").isNotNull())
-    joined = totals.join(_orders(t).where(F.col("order_date").isNotNull())
-                         .select("order_id", "order_date"), "order_id", "inner")
-    return _sum_line_totals(joined, ["category", "order_date"])
+    lines = _priced_lines(t).where(F.col("category").isNotNull()).select(
+        "order_id", "category", F.lit(1).alias("line_rows"),
+        (F.col("quantity") * F.col("unit_price")).alias("revenue"),
+        (F.col("quantity") * F.col("cogs")).alias("cogs"))
+    dated = _orders(t).where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    return _sum_line_totals(lines.join(dated, "order_id", "inner"), ["category", "order_date"])
 
 
 def category_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
