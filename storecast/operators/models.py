@@ -21,19 +21,25 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+# Tree-growing settings shared by every model: cache each row's node id between
+# levels (deep trees need no re-descent from the root) and give the per-level
+# histograms room for many nodes per pass.
+GROWTH = dict(cacheNodeIds=True, maxMemoryInMB=1024)
 # Calendar forest: 100 bootstrapped trees grown out (MLlib's depth limit is 30),
-# every feature tried at each split.
+# every feature tried at each split; 366 bins keep every day of the year apart.
 CALENDAR_FOREST = dict(numTrees=100, maxDepth=30, minInstancesPerNode=1,
-                       featureSubsetStrategy="all", bootstrap=True, maxBins=366)
-# Lag forest: 200 trees, depth at most 10, at least 5 rows per leaf, all features.
+                       featureSubsetStrategy="all", bootstrap=True, maxBins=366, **GROWTH)
+# Lag forest: 200 trees, depth at most 10, at least 5 rows per leaf, all features;
+# continuous lag features are split on 128 quantile bins.
 LAG_FOREST = dict(numTrees=200, maxDepth=10, minInstancesPerNode=5,
-                  featureSubsetStrategy="all", bootstrap=True, maxBins=366)
-# Boosted trees on log revenue: rate 0.015, depth 6, 80% of rows and features.
+                  featureSubsetStrategy="all", bootstrap=True, maxBins=128, **GROWTH)
+# Boosted trees on log revenue: rate 0.015, depth 6, 80% of rows and features,
+# 256 histogram bins.
 BOOSTED = dict(stepSize=0.015, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-               lossType="squared", maxBins=366)
+               lossType="squared", maxBins=256, **GROWTH)
 # The final boosted fit uses all rows and features.
 BOOSTED_FINAL = dict(stepSize=0.015, maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all",
-                     lossType="squared", maxBins=366)
+                     lossType="squared", maxBins=256, **GROWTH)
 MAX_ROUNDS = 2000
 PATIENCE = 100
 # Rounds of the first early-stopping fit; doubled until the patience rule stops.
