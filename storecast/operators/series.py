@@ -10,6 +10,7 @@ map-side.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -34,8 +35,11 @@ def clean_history(ledger: DataFrame, keys: Sequence[str] = ("store_id",), date:
     day within its series.
     """
     keys = list(keys)
+    # Hash-partitioning by the series keys satisfies both the first-load aggregate on
+    # (keys, date) and every later window or aggregate by series, so the history is
+    # shuffled once; a series holds at most one row per day and load.
     rows = ledger.select(*keys, date, nan_to_null("revenue").alias("revenue"),
-                         nan_to_null("cogs").alias("cogs"), loaded)
+                         nan_to_null("cogs").alias("cogs"), loaded).repartition(*keys)
     first = first_version(rows, [*keys, date], loaded).drop(loaded)
     kept = first.where(F.col("revenue").isNotNull())
     w = Window.partitionBy(*keys).orderBy(date)
@@ -166,3 +170,14 @@ def cogs_ratio_capped(history: DataFrame, keys: Sequence[str], n: int = 90, cap:
                       F.when(F.col("raw_ratio") > cap, F.lit(float(cap)))
                       .otherwise(F.col("raw_ratio")).alias("ratio"),
                       F.coalesce(F.col("raw_ratio") > cap, F.lit(False)).alias("capped"))
+
+
+def filter_years(df: DataFrame, years, date: str = "sale_date") -> DataFrame:
+    """Keep an inclusive (first, last) year range, or a list of years.
+
+    A range is written as a date range, so Parquet scans can skip row groups.
+    """
+    if isinstance(years, tuple) and len(years) == 2:
+        lo, hi = years
+        return df.where(F.col(date).between(dt.date(lo, 1, 1), dt.date(hi, 12, 31)))
+    return df.where(F.year(date).isin(list(years)))

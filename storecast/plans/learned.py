@@ -32,6 +32,7 @@ from storecast.plans.features import (folds_of, horizon_lag_features, horizon_tr
                                       lag_features_of, traffic_features_of)
 from storecast.plans.history import KEYS, history
 from storecast.plans.seasonal import HORIZON_DAYS, forecast_checks_of
+from storecast.session import checkpoint_root
 from storecast.sources import Tables, write_forecast
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,9 @@ def boost_budget(spark: SparkSession) -> tuple[int, int]:
 
 
 def _cached(spark: SparkSession, name: str, root: str, build, *extra):
+    # MLlib checkpoints node ids and boosting residuals every 10 iterations into the
+    # shared folder, so long fits keep a short lineage.
+    checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, name, root.rstrip("/"), *extra)
     with _LOCK:
         lock = _RUNS.setdefault(("lock", *key), threading.Lock())
@@ -208,9 +212,12 @@ def _forest_tables(spark: SparkSession, run: ForestRun, n_features: int) -> TT.T
 def forest_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Shapley attributions of the refitted lag forest for the first 200 training rows."""
     run = lag_forest_run(spark, root)
-    tables = _forest_tables(spark, run, len(FT.LAG_FEATURES))
-    first = run.table.orderBy(DATE, "store_id").limit(SHAP_ROWS)
-    return TT.shap_frame(first, tables, FT.LAG_FEATURES, ["store_id", DATE])
+    if "shap" not in run.extra:
+        tables = _forest_tables(spark, run, len(FT.LAG_FEATURES))
+        first = run.table.orderBy(DATE, "store_id").limit(SHAP_ROWS)
+        run.extra["shap"] = TT.shap_frame(first, tables, FT.LAG_FEATURES,
+                                          ["store_id", DATE]).cache()
+    return run.extra["shap"]
 
 
 def lag_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -314,8 +321,11 @@ def boosted_gain_importance(spark: SparkSession, root: str) -> DataFrame:
 def boosted_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Shapley attributions of the final boosted model for every training row (log units)."""
     run = boosted_run(spark, root)
-    tables = _boosted_tables(spark, run)
-    return TT.shap_frame(run.table, tables, FT.TRAFFIC_FEATURES, ["store_id", DATE])
+    if "shap" not in run.extra:
+        tables = _boosted_tables(spark, run)
+        run.extra["shap"] = TT.shap_frame(run.table, tables, FT.TRAFFIC_FEATURES,
+                                          ["store_id", DATE]).cache()
+    return run.extra["shap"]
 
 
 def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:

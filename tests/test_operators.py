@@ -214,3 +214,17 @@ def test_zip_and_category_normalisation(spark):
         ["01234", "01234", "12345", "AB12", None]
     cats = spark.createDataFrame([(" Outdoor",), ("outdoor",), ("Outdoor ",)], "c STRING")
     assert {r[0] for r in cats.select(E.normalize_category("c")).collect()} == {"outdoor"}
+
+
+def test_date_dimension_and_year_filter(spark):
+    from storecast.operators.calendar import date_dimension
+
+    dim = date_dimension(spark, dt.date(2012, 7, 4), dt.date(2022, 12, 31))
+    assert dim.count() == 3833
+    first = dim.orderBy("date").first()
+    assert (first["year"], first["month_no"], first["month_name"], first["quarter_label"],
+            first["month_year"], first["year_month_sort"]) == (2012, 7, "July", "Q3", "Jul 2012",
+                                                               "201207")
+    df = _series(spark, [1] * 800, start=dt.date(2020, 12, 1))
+    assert S.filter_years(df, (2021, 2021)).count() == 365
+    assert S.filter_years(df, [2020, 2022]).count() == 31 + 365
