@@ -197,21 +197,23 @@ def shap_block(X: np.ndarray, tables: TreeTables) -> np.ndarray:
             nq = q * z[:, j][None, :, None]
             nq[..., 1:] += q[..., :-1] * o[:, :, j][..., None]
             q = np.where(vj, nq, q)
-        wp = W[p][None]                                   # (1, leaves, depth + 1)
+        wp = W[p]                                         # (leaves, depth + 1)
+        # Σ_k w(k, p) q_k: the weighted sum after dividing out a factor z_j (o_j = 0)
+        qw = (q * wp[None]).sum(axis=2)
         for j in range(depth):
             if not valid[:, j].any():
                 continue
             zj = z[:, j][None, :]
             oj = o[:, :, j]
-            # divide out (z_j + t) top-down where o_j = 1, or z_j where o_j = 0
-            b = np.zeros_like(q)
+            # where o_j = 1, divide out (t + z_j) top-down, b_{k-1} = q_k - z_j b_k,
+            # and sum w(k, p) b_k in the same pass
             carry = np.zeros(q.shape[:2])
+            s = np.zeros(q.shape[:2])
             for k in range(depth, 0, -1):
-                b[..., k - 1] = q[..., k] - zj * carry
-                carry = b[..., k - 1]
-            scaled = np.divide(q, zj[..., None], out=np.zeros_like(q), where=zj[..., None] > 0)
-            b = np.where((oj > 0)[..., None], b, scaled)
-            s = (b * wp).sum(axis=2)
+                carry = q[..., k] - zj * carry
+                s += wp[:, k - 1][None, :] * carry
+            scaled = np.divide(qw, zj, out=np.zeros_like(qw), where=zj > 0)
+            s = np.where(oj > 0, s, scaled)
             contrib = tables.values[t][None] * (oj - zj) * s
             contrib = np.where(valid[:, j][None], contrib, 0.0)
             fj = tables.feat[t][:, j]
