@@ -184,41 +184,48 @@ def shap_block(X: np.ndarray, tables: TreeTables) -> np.ndarray:
     """Path-dependent SHAP values (rows, features) of the ensemble for a block of rows."""
     n, depth = X.shape[0], tables.feat.shape[2]
     W = _shapley_weights(depth)
+    features = np.arange(tables.n_features)
     phi = np.zeros((n, tables.n_features))
     for t in range(tables.n_trees):
         o, valid = _follow(X, tables, t)
         z = tables.z[t]
         p = valid.sum(axis=1)
-        # coefficients of prod_j (z_j + o_j t) over the valid slots: (rows, leaves, depth + 1)
-        q = np.zeros((n, z.shape[0], depth + 1))
-        q[..., 0] = 1.0
+        # coefficients of prod_j (z_j + o_j t) over the valid slots, degree first so each
+        # coefficient is one contiguous (rows, leaves) array: (depth + 1, rows, leaves)
+        q = np.zeros((depth + 1, n, z.shape[0]))
+        q[0] = 1.0
         for j in range(depth):
-            vj = valid[:, j][None, :, None]
-            nq = q * z[:, j][None, :, None]
-            nq[..., 1:] += q[..., :-1] * o[:, :, j][..., None]
-            q = np.where(vj, nq, q)
-        wp = W[p]                                         # (leaves, depth + 1)
+            vj = valid[:, j]
+            if not vj.any():
+                continue
+            # an unused slot is the factor 1 (z = 1, o = 0); after j + 1 factors the
+            # degree is at most j + 1, so only those coefficients change
+            zj = np.where(vj, z[:, j], 1.0)
+            oj = np.where(vj, o[:, :, j], 0.0)
+            top = j + 2
+            q[1:top] = q[1:top] * zj + q[:top - 1] * oj
+            q[0] *= zj
+        wp = W[p].T                                       # (depth + 1, leaves)
         # Σ_k w(k, p) q_k: the weighted sum after dividing out a factor z_j (o_j = 0)
-        qw = (q * wp[None]).sum(axis=2)
+        qw = np.einsum("krl,kl->rl", q, wp)
         for j in range(depth):
-            if not valid[:, j].any():
+            vj = valid[:, j]
+            if not vj.any():
                 continue
-            zj = z[:, j][None, :]
+            zj = z[:, j]
             oj = o[:, :, j]
             # where o_j = 1, divide out (t + z_j) top-down, b_{k-1} = q_k - z_j b_k,
             # and sum w(k, p) b_k in the same pass
-            carry = np.zeros(q.shape[:2])
-            s = np.zeros(q.shape[:2])
+            carry = np.zeros((n, z.shape[0]))
+            acc = np.zeros((n, z.shape[0]))
             for k in range(depth, 0, -1):
-                carry = q[..., k] - zj * carry
-                s += wp[:, k - 1][None, :] * carry
+                carry = q[k] - zj * carry
+                acc += wp[k - 1] * carry
             scaled = np.divide(qw, zj, out=np.zeros_like(qw), where=zj > 0)
-            s = np.where(oj > 0, s, scaled)
-            contrib = tables.values[t][None] * (oj - zj) * s
-            contrib = np.where(valid[:, j][None], contrib, 0.0)
-            fj = tables.feat[t][:, j]
-            for f in np.unique(fj[fj >= 0]):
-                phi[:, f] += tables.weights[t] * contrib[:, fj == f].sum(axis=1)
+            acc = np.where(oj > 0, acc, scaled)
+            contrib = np.where(vj, tables.values[t] * (oj - zj) * acc, 0.0)
+            onehot = (tables.feat[t][:, j][:, None] == features[None, :]).astype(float)
+            phi += tables.weights[t] * (contrib @ onehot)
     return phi
 
 
