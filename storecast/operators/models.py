@@ -16,30 +16,26 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEED = 42
 
-# Tree-growing settings shared by every model: cache each row's node id between
-# levels (deep trees need no re-descent from the root) and give the per-level
-# histograms room for many nodes per pass.
-GROWTH = dict(cacheNodeIds=True, maxMemoryInMB=1024)
 # Calendar forest: 100 bootstrapped trees grown out (MLlib's depth limit is 30),
 # every feature tried at each split; 366 bins keep every day of the year apart.
 CALENDAR_FOREST = dict(numTrees=100, maxDepth=30, minInstancesPerNode=1,
-                       featureSubsetStrategy="all", bootstrap=True, maxBins=366, **GROWTH)
+                       featureSubsetStrategy="all", bootstrap=True, maxBins=366)
 # Lag forest: 200 trees, depth at most 10, at least 5 rows per leaf, all features;
 # continuous lag features are split on 128 quantile bins.
 LAG_FOREST = dict(numTrees=200, maxDepth=10, minInstancesPerNode=5,
-                  featureSubsetStrategy="all", bootstrap=True, maxBins=128, **GROWTH)
+                  featureSubsetStrategy="all", bootstrap=True, maxBins=128)
 # Boosted trees on log revenue: rate 0.015, depth 6, 80% of rows and features,
 # 256 histogram bins.
 BOOSTED = dict(stepSize=0.015, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-               lossType="squared", maxBins=256, **GROWTH)
+               lossType="squared", maxBins=256)
 # The final boosted fit uses all rows and features.
 BOOSTED_FINAL = dict(stepSize=0.015, maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all",
-                     lossType="squared", maxBins=256, **GROWTH)
+                     lossType="squared", maxBins=256)
 MAX_ROUNDS = 2000
 PATIENCE = 100
 # Rounds of the first early-stopping fit; doubled until the patience rule stops.
@@ -55,15 +51,43 @@ def training_frame(df: DataFrame, features: Sequence[str], label: str, keys: Seq
     return assembled.repartition(n, *keys, date).sortWithinPartitions(*keys, date)
 
 
-def fit_forest(train: DataFrame, label: str, params: dict, seed: int = SEED):
+def _task_memory_mb(spark: SparkSession) -> float:
+    """Heap a single task can count on: the driver heap over its cores in local mode,
+    the executor memory over its cores on a cluster."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
+        return heap / max(1, sc.defaultParallelism)
+    mem = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(
+        spark.conf.get("spark.executor.memory", "1g"))
+    return mem / max(1, int(spark.conf.get("spark.executor.cores", "1")))
+
+
+def fold_parallelism(spark: SparkSession, folds: int) -> int:
+    """Folds fitted at once: one per 200 MB a task can count on, at most ``folds``."""
+    return int(max(1, min(folds, _task_memory_mb(spark) // 200)))
+
+
+def growth(spark: SparkSession, concurrent: int = 1) -> dict:
+    """Tree-growing settings for this cluster: cache each row's node id between levels
+    (deep trees need no re-descent from the root) and size the per-level histogram
+    memory to a share of what a task has, so concurrent fits cannot exhaust it."""
+    share = _task_memory_mb(spark) / (2 * max(1, concurrent))
+    return dict(cacheNodeIds=True, maxMemoryInMB=int(min(1024, max(16, share))))
+
+
+def fit_forest(train: DataFrame, label: str, params: dict, seed: int = SEED,
+               concurrent: int = 1):
+    settings = {**growth(train.sparkSession, concurrent), **params}
     return RandomForestRegressor(labelCol=label, featuresCol="features", seed=seed,
-                                 **params).fit(train)
+                                 **settings).fit(train)
 
 
 def fit_boosted(train: DataFrame, label: str, rounds: int, params: dict = BOOSTED,
-                seed: int = SEED):
+                seed: int = SEED, concurrent: int = 1):
+    settings = {**growth(train.sparkSession, concurrent), **params}
     return GBTRegressor(labelCol=label, featuresCol="features", maxIter=rounds, seed=seed,
-                        **params).fit(train)
+                        **settings).fit(train)
 
 
 @dataclass
@@ -97,7 +121,7 @@ def patience_rule(losses: Sequence[float], patience: int = PATIENCE,
 def early_stopped_boosting(train: DataFrame, valid: DataFrame, label: str,
                            max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                            first_chunk: int = FIRST_CHUNK, params: dict = BOOSTED,
-                           seed: int = SEED):
+                           seed: int = SEED, concurrent: int = 1):
     """Boost until ``patience`` rounds bring no better validation loss.
 
     MLlib grows round m with seed + m on the residuals of the earlier rounds, so
@@ -109,7 +133,7 @@ def early_stopped_boosting(train: DataFrame, valid: DataFrame, label: str,
     """
     m = min(max_rounds, max(first_chunk, patience + 1))
     while True:
-        model = fit_boosted(train, label, m, params, seed)
+        model = fit_boosted(train, label, m, params, seed, concurrent)
         losses = list(model.evaluateEachIteration(valid, "squared"))
         stop = patience_rule(losses, patience, max_rounds)
         if stop is not None:

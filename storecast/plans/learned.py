@@ -161,14 +161,16 @@ def lag_forest_run(spark: SparkSession, root: str) -> ForestRun:
         table = MD.training_frame(feats, FT.LAG_FEATURES, "revenue", KEYS, DATE).cache()
         bounds = fold_bounds(table)
 
+        parallel = MD.fold_parallelism(spark, len(bounds))
+
         def fit(i):
             row = bounds.iloc[i]
             train, valid = _split(table, row)
-            model = MD.fit_forest(train, "revenue", MD.LAG_FOREST)
+            model = MD.fit_forest(train, "revenue", MD.LAG_FOREST, concurrent=parallel)
             return model.transform(valid).select(
                 F.lit(int(row.fold)).alias("fold"), "store_id", DATE, "revenue", "prediction")
 
-        preds = MD.fit_folds(fit, list(range(len(bounds))))
+        preds = MD.fit_folds(fit, list(range(len(bounds))), parallel)
         pred = preds[0]
         for i in range(1, len(bounds)):
             pred = pred.unionByName(preds[i])
@@ -257,10 +259,13 @@ def boosted_run(spark: SparkSession, root: str) -> ForestRun:
         table = MD.training_frame(feats, FT.TRAFFIC_FEATURES, "y", KEYS, DATE).cache()
         bounds = fold_bounds(table)
 
+        parallel = MD.fold_parallelism(spark, len(bounds))
+
         def fit(i):
             row = bounds.iloc[i]
             train, valid = _split(table, row)
-            model, stop = MD.early_stopped_boosting(train, valid, "y", max_rounds, patience)
+            model, stop = MD.early_stopped_boosting(train, valid, "y", max_rounds, patience,
+                                                    concurrent=parallel)
             tables = TT.model_tables(spark, model, len(FT.TRAFFIC_FEATURES)).head(stop.best_round)
             scored = TT.predict_frame(valid.select("store_id", DATE, "revenue",
                                                    *FT.TRAFFIC_FEATURES),
@@ -269,7 +274,7 @@ def boosted_run(spark: SparkSession, root: str) -> ForestRun:
                                  F.expm1("log_prediction").alias("prediction"))
             return pred, stop
 
-        fits = MD.fit_folds(fit, list(range(len(bounds))))
+        fits = MD.fit_folds(fit, list(range(len(bounds))), parallel)
         pred = fits[0][0]
         for i in range(1, len(bounds)):
             pred = pred.unionByName(fits[i][0])
