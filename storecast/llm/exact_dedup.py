@@ -82,7 +82,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keep = F.when(F.col("__group").isNull(), F.col(id_col)).otherwise(F.col("__keep"))
     added = {"keep_id": keep, "group_size": F.coalesce("__size", F.lit(1).cast("long")),
              "kept": F.col(id_col).eqNullSafe(keep)}
-    return hashed.join(groups, F.col("__hash") == F.col("__group"), "left").select(
+    # Rows without a copy look for their own id, which spreads them over all tasks.
+    wanted = F.coalesce(F.col("__hash"), F.col(id_col).cast("string"), F.lit(""))
+    return hashed.join(groups, wanted == F.col("__group"), "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in added],
         *[column.alias(name) for name, column in added.items()])
 

@@ -131,29 +131,33 @@ def train(labelled: DataFrame, label_col: str, trees: int = 20, depth: int = 3,
     constant = RuleEnsemble(math.log(share / (1 - share)), ())
     if not count or ones in (0, count):
         return constant
+    rows = rows.persist()
     vector = array_to_vector(F.array(*STATISTICS)).alias("features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
                                     minInstancesPerNode=5, maxBins=64,
                                     featureSubsetStrategy="onethird")
     rules = path_rules(node_table(rows.sparkSession, forest.fit(rows.select("label", vector))))
     if not rules:
+        rows.unpersist()
         return constant
     tests = array_to_vector(F.array(*[r.column().cast("double") for r in rules]))
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=60,
                                 standardization=False).fit(
         rows.select("label", tests.alias("features")))
+    rows.unpersist()
     weights = fitted.coefficients.toArray()
     return RuleEnsemble(float(fitted.intercept), tuple(
         (rule, float(w)) for rule, w in zip(rules, weights) if w))
 
 
-def fit_on_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
-    """The ensemble learned from the labelled documents outside the held-out fold."""
-    learned = docs.select("doc_id", "text").join(
-        labels.filter(~held_out()).select("doc_id", "quality"), "doc_id")
-    path = scratch_path(spark, "quality-statistics")
-    with_statistics(learned, ("doc_id", "quality")).write.parquet(path)  # read many times
-    return train(spark.read.parquet(path), "quality")
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` of every document, learned from ``labels`` outside the held-out fold."""
+    path = scratch_path(docs.sparkSession, "quality-statistics")
+    with_statistics(docs, ("doc_id",)).write.parquet(path)  # narrow, and read many times
+    table = docs.sparkSession.read.parquet(path)
+    learned = labels.filter(~held_out()).select("doc_id", "quality")
+    model = train(table.join(learned, "doc_id"), "quality")
+    return table.select("doc_id", model.score().alias("score"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -163,8 +167,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def document_quality(spark: SparkSession, root: str, keep_from: float = 0.3) -> DataFrame:
     """Quality of every document; those scored ``keep_from`` or more are predicted good."""
-    docs = documents(spark, root)
-    model = fit_on_documents(spark, docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return with_statistics(docs, ("doc_id",)).select(
-        "doc_id", held_out().alias("held_out"), model.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= keep_from).cast("int"))
+    scores = score_documents(documents(spark, root),
+                             spark.read.parquet(f"{root}/labels.parquet"))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= keep_from).cast("int").alias("predicted"))

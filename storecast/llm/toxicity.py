@@ -110,19 +110,20 @@ def fit(x: np.ndarray, labels: np.ndarray, buckets: np.ndarray, width: int = 8,
     return FactorisationMachine(buckets, float(state[0][0]), state[1], state[2])
 
 
-def train(labelled: DataFrame, text_col: str, label_col: str, order_col: str,
-          max_labelled: int = 20_000) -> FactorisationMachine:
-    """Fit on at most ``max_labelled`` rows of ``labelled``, the first by a hash of ``order_col``.
+def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
+          text_col: str = "text", max_labelled: int = 20_000) -> FactorisationMachine:
+    """Fit on at most ``max_labelled`` rows of ``labels``, the first by a hash of the id.
 
-    Equal texts are used once, so that groups of copies don't outweigh the rest. Rows without
-    a label are left out.
+    ``labels`` gives the 0/1 label by id; null labels and ids without a text are left out.
+    Equal texts are used once, so that groups of copies don't outweigh the rest.
     """
-    spark = labelled.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    sample = (labelled.filter(F.col(label_col).isNotNull())
-              .select(F.xxhash64(F.col(order_col).cast("string")).alias("o"), text.alias("t"),
-                      F.col(label_col).cast("int").alias("y"))
-              .orderBy("o").limit(max_labelled).repartition("o"))
+    spark = docs.sparkSession
+    chosen = (labels.filter(F.col(label_col).isNotNull())
+              .select(id_col, F.col(label_col).cast("int").alias("y"))
+              .orderBy(F.xxhash64(F.col(id_col).cast("string")), id_col).limit(max_labelled))
+    # The bound on the labels is also the bound on what is broadcast.
+    sample = (docs.join(F.broadcast(chosen), id_col)
+              .select("y", F.coalesce(F.col(text_col), F.lit("")).alias("t")))
 
     def make():
         def step(batch: pa.RecordBatch):
@@ -193,7 +194,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
     docs = documents(spark, root)
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels.filter(~held_out()), "doc_id")
-    scores = score_texts(docs, train(labelled, "text", "toxic", "doc_id"))
+    scores = score_texts(docs, train(docs, labels.filter(~held_out()), "toxic"))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
