@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storecast.llm.texts import documents
 
@@ -24,7 +25,7 @@ FILTER_BITS = 1 << 23
 BITMAP_BITS = 1 << 15  # bits of one bitmap of Spark's bitmap functions
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def normalised_sha256(text: pa.Array) -> pa.Array:
     """Hex SHA-256 of every text's UTF-8 bytes with A-Z in lower case; null stays null."""
     return pa.array([None if x is None else hashlib.sha256(x.lower()).hexdigest()
@@ -51,7 +52,7 @@ def _repeated(keys: DataFrame, *by: str) -> bytes:
 
 def _passes(bits: bytes):
     """Column function: whether the filter may hold the hash of the given key columns."""
-    @F.arrow_udf("boolean")
+    @F.arrow_udf(T.BooleanType())
     def test(bit: pa.Array) -> pa.Array:
         at = bit.to_numpy(zero_copy_only=False).astype(np.int64)
         table = np.frombuffer(bits, dtype=np.uint8)
@@ -78,7 +79,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     hashed = docs.withColumn("__hash", normalised_sha256(F.when(survives, text)))
     groups = (hashed.filter("__hash is not null").groupBy(F.col("__hash").alias("__group"))
               .agg(F.max(id_col).alias("__keep"), F.count("*").alias("__size"))
-              .filter("__size > 1"))
+              .filter("__size > 1").hint("rebalance"))
     keep = F.when(F.col("__group").isNull(), F.col(id_col)).otherwise(F.col("__keep"))
     added = {"keep_id": keep, "group_size": F.coalesce("__size", F.lit(1).cast("long")),
              "kept": F.col(id_col).eqNullSafe(keep)}

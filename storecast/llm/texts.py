@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +42,9 @@ def map_batches(df: DataFrame, schema: str,
     The function returns the output columns by name (or None for no rows).
     """
     spark_schema = T.StructType.fromDDL(schema)
-    names = spark_schema.names
+    names, arrow = spark_schema.names, to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow = to_arrow_schema(spark_schema)
         step = make()
         for batch in batches:
             out = step(batch)
