@@ -8,9 +8,11 @@ dropped as soon as they are unique:
 1. At ``SEED`` bytes, one position per stretch stands for all strings that cover it: the one
    with the smallest hash. Equal strings choose the same position, so where its prefix is
    unique, all strings that chose it are.
-2. For the stretches that remain, every position is ranked by the pair of ranks of its first
-   half and of the half that follows. Positions past ``LENGTH`` bytes that still share their
-   rank are repeated.
+2. A stretch that is left is ranked as a whole. Where that rank is shared, everything in the
+   stretch is repeated, and one of the equal stretches is enough for comparing others with.
+3. In the stretches that are still open, every position is ranked by the pair of ranks of its
+   first half and of the half that follows. Positions past ``LENGTH`` bytes that still share
+   their rank are repeated.
 
 Ranks are 64-bit hashes of the prefix, so that Spark sorts and counts them without numbering
 them first. Copies of a whole text are found by their hash and searched once.
@@ -82,8 +84,9 @@ def chunks(text: bytes):
         yield start, data[start:start + CHUNK + LENGTH - 1]
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per chosen position: its rank at SEED bytes, and the first and last string it stands for."""
+def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per chosen position: its rank at SEED bytes, the first and last string it stands for,
+    and the rank of all the bytes of these strings."""
     ranks = prefix_ranks(data, SEED)
     width = LENGTH - SEED + 1
     keys = (ranks & ~np.uint64((1 << INDEX_BITS) - 1)) | np.arange(len(ranks), dtype=np.uint64)
@@ -96,7 +99,10 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     chosen = (least & np.uint64((1 << INDEX_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     last = np.r_[first[1:], len(chosen)] - 1
-    return ranks[chosen[first]], first, last
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(VALUES[data] * POWERS[:len(data)], out=sums[1:])
+    whole = (sums[last + LENGTH] - sums[first]) * INVERSES[first]
+    return ranks[chosen[first]], first, last, _mixed(whole + (last - first).astype(np.uint64))
 
 
 def covered(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,28 +126,44 @@ def _seeds(texts: DataFrame) -> DataFrame:
             for text in {t for t in utf8_values(batch.column("text")) if len(t) >= LENGTH}:
                 key = xxhash.xxh3_64_intdigest(text)
                 for start, data in chunks(text):
-                    ranks, first, last = stretches(data)
+                    ranks, first, last, whole = stretches(data)
                     found.append((ranks, np.full(len(ranks), key, np.uint64), first + start,
-                                  last + start))
+                                  last + start, whole))
             if not found:
                 return None
-            ranks, keys, first, last = (np.concatenate(c) for c in zip(*found))
+            ranks, keys, first, last, whole = (np.concatenate(c) for c in zip(*found))
             return {"rank": pa.array(ranks.view(np.int64)), "text_key": pa.array(keys.view(np.int64)),
-                    "first": pa.array(first), "last": pa.array(last)}
+                    "first": pa.array(first), "last": pa.array(last),
+                    "whole": pa.array(whole.view(np.int64))}
         return step
 
-    return map_batches(texts, "rank long, text_key long, first long, last long", make)
+    return map_batches(texts, "rank long, text_key long, first long, last long, whole long", make)
 
 
 def _repeated_stretches(texts: DataFrame) -> DataFrame:
-    """``text_key`` and the stretches of strings whose chosen position is not unique."""
+    """``text_key`` and the ``stretches`` whose chosen position is not unique.
+
+    Each is ``solved`` if all its strings are known to be repeated, and ``open`` if its positions
+    have to be ranked one by one, for its own sake or for others to be compared with.
+    """
     seeds = _seeds(texts)
     place = F.xxhash64("text_key", "first")
     repeated = (seeds.groupBy(F.col("rank").alias("shared"))
                 .agg(F.min(place).alias("low"), F.max(place).alias("high"))
                 .filter("low != high").select("shared").hint("rebalance"))
-    return (seeds.join(repeated, F.col("rank") == F.col("shared"), "left_semi")
-            .groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("stretches")))
+    left = _stored(seeds.join(repeated, F.col("rank") == F.col("shared"), "left_semi")
+                   .withColumn("place", place), "stretches")
+    wholes = (left.groupBy(F.col("whole").alias("same"))
+              .agg(F.min("place").alias("low"), F.max("place").alias("high")).hint("rebalance"))
+    ranked = left.join(wholes, F.col("whole") == F.col("same")).withColumn(
+        "solved", F.col("low") != F.col("high"))
+    unsolved = (ranked.filter("not solved").groupBy(F.col("rank").alias("asked")).count()
+                .select("asked").hint("rebalance"))
+    part = F.struct("first", "last", "solved",
+                    (~F.col("solved") | (F.col("asked").isNotNull() & (F.col("place") == F.col("low"))))
+                    .alias("open"))
+    return (ranked.join(unsolved, F.col("rank") == F.col("asked"), "left")
+            .groupBy("text_key").agg(F.collect_set(part).alias("stretches")))
 
 
 def _repeated_starts(texts: DataFrame) -> DataFrame:
@@ -152,10 +174,12 @@ def _repeated_starts(texts: DataFrame) -> DataFrame:
             for text, key, parts in zip(utf8_values(batch.column("text")),
                                         batch.column("text_key").to_pylist(),
                                         batch.column("stretches").to_pylist()):
-                open_at = np.zeros(len(text) - LENGTH + 2, dtype=np.int32)
-                np.add.at(open_at, [p["first"] for p in parts], 1)
-                np.add.at(open_at, [p["last"] + 1 for p in parts], -1)
-                wanted = np.cumsum(open_at[:-1]) > 0
+                wanted = np.zeros(len(text) - LENGTH + 1, dtype=bool)
+                for part in parts:
+                    if part["open"]:
+                        wanted[part["first"]:part["last"] + 1] = True
+                if not wanted.any():
+                    continue
                 for start, data in chunks(text):
                     ranks = doubled_ranks(data)
                     at = np.flatnonzero(wanted[start:start + len(ranks)])
@@ -182,12 +206,19 @@ def text_key(text: pa.Array) -> pa.Array:
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """``text_key``, the removed ``spans`` and the hash of what is left, from ``starts``."""
+    """``text_key``, the removed ``spans`` and the hash of what is left.
+
+    Repeated are the strings of solved stretches and those at ``starts``.
+    """
     def make():
         def step(batch: pa.RecordBatch):
             spans, hashes = [], []
-            for text, starts in zip(utf8_values(batch.column("text")), batch.column("starts")):
-                first, end = covered(starts.values.to_numpy())
+            for text, starts, parts in zip(utf8_values(batch.column("text")),
+                                           batch.column("starts").to_pylist(),
+                                           batch.column("stretches").to_pylist()):
+                solved = [np.arange(p["first"], p["last"] + 1) for p in parts if p["solved"]]
+                found = np.concatenate([np.array(starts or [], dtype=np.int64), *solved])
+                first, end = covered(found) if len(found) else (found, found)
                 spans.append([{"first": a, "end": b} for a, b in zip(first.tolist(), end.tolist())])
                 kept, at = hashlib.sha256(), 0
                 for a, b in zip(first.tolist() + [len(text)], end.tolist() + [len(text)]):
@@ -197,7 +228,7 @@ def _cut(texts: DataFrame) -> DataFrame:
             return {"text_key": batch.column("text_key"), "cut": spans, "cut_sha256": hashes}
         return step
 
-    return map_batches(texts.select("text_key", "text", "starts"),
+    return map_batches(texts.select("text_key", "text", "starts", "stretches"),
                        f"text_key long, cut {SPANS}, cut_sha256 string", make)
 
 
@@ -221,7 +252,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(wanted, F.col("text")).alias("text")), "searched-texts")
     hit = searched.filter(wanted)
     starts = _repeated_starts(hit.select("text_key", "text", "stretches"))
-    cut = _cut(hit.filter("copies = 1").select("text_key", "text").join(starts, "text_key"))
+    cut = _cut(hit.filter("copies = 1").select("text_key", "text", "stretches")
+               .join(starts, "text_key", "left"))
 
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("end")))
