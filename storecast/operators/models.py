@@ -25,19 +25,22 @@ SEED = 42
 # every feature tried at each split; 366 bins keep every day of the year apart.
 CALENDAR_FOREST = dict(numTrees=100, maxDepth=30, minInstancesPerNode=1,
                        featureSubsetStrategy="all", bootstrap=True, maxBins=366)
-# Lag forest: 200 trees, depth at most 10, at least 5 rows per leaf, all features;
-# continuous lag features are split on 128 quantile bins.
+# Lag forest: 200 trees, depth at most 10, at least 5 rows per leaf, all features.
 LAG_FOREST = dict(numTrees=200, maxDepth=10, minInstancesPerNode=5,
-                  featureSubsetStrategy="all", bootstrap=True, maxBins=128)
+                  featureSubsetStrategy="all", bootstrap=True, maxBins=366)
 # Boosted trees on log revenue: rate 0.015, depth 6, 80% of rows and features,
-# 256 histogram bins.
+# 256 histogram bins. MLlib gives the first tree full weight, so a leaf must hold 20 rows: a
+# single day without revenue would otherwise pull down all days that resemble it.
 BOOSTED = dict(stepSize=0.015, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-               lossType="squared", maxBins=256)
+               lossType="squared", maxBins=256, minInstancesPerNode=20)
 # The final boosted fit uses all rows and features.
 BOOSTED_FINAL = dict(stepSize=0.015, maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all",
-                     lossType="squared", maxBins=256)
+                     lossType="squared", maxBins=256, minInstancesPerNode=20)
 MAX_ROUNDS = 2000
 PATIENCE = 100
+# Rows of a training partition. MLlib samples per partition, so the layout must follow from the
+# data alone for a model to be the same under every session's settings.
+PARTITION_ROWS = 50_000
 # Rounds of the first early-stopping fit; doubled until the patience rule stops.
 FIRST_CHUNK = 200
 
@@ -45,8 +48,7 @@ FIRST_CHUNK = 200
 def training_frame(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str],
                    date: str, partitions: int | None = None) -> DataFrame:
     """Assemble ``features`` into a vector next to the label, deterministically laid out."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(4, -(-df.count() // PARTITION_ROWS))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
     return assembled.repartition(n, *keys, date).sortWithinPartitions(*keys, date)
 
@@ -85,7 +87,8 @@ def fit_forest(train: DataFrame, label: str, params: dict, seed: int = SEED,
 
 def fit_boosted(train: DataFrame, label: str, rounds: int, params: dict = BOOSTED,
                 seed: int = SEED, concurrent: int = 1):
-    settings = {**growth(train.sparkSession, concurrent), **params}
+    # Shallow trees are quick to descend; keeping each row's node would cost more than it saves.
+    settings = {**growth(train.sparkSession, concurrent), "cacheNodeIds": False, **params}
     return GBTRegressor(labelCol=label, featuresCol="features", maxIter=rounds, seed=seed,
                         **settings).fit(train)
 

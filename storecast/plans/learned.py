@@ -248,76 +248,113 @@ def run_lag_forest_forecast(spark: SparkSession, root: str, out: str) -> DataFra
 
 # --- boosted model ----------------------------------------------------------------------
 
-def boosted_run(spark: SparkSession, root: str) -> ForestRun:
-    """Cross-validate with early stopping, then refit the boosted model."""
-    max_rounds, patience = boost_budget(spark)
+@dataclass
+class BoostedData:
+    table: DataFrame
+    bounds: pd.DataFrame
+
+
+@dataclass
+class FinalModel:
+    model: object
+    nodes: pd.DataFrame | None = None
+    tables: TT.TreeTables | None = None
+    shap: DataFrame | None = None
+
 
+def boosted_data(spark: SparkSession, root: str) -> BoostedData:
+    """Training rows of the boosted model and its fold bounds."""
     def build():
-        hist = history(spark, root)
-        feats = traffic_features_of(hist, Tables(spark, root).site_traffic) \
+        feats = traffic_features_of(history(spark, root), Tables(spark, root).site_traffic) \
             .withColumn("y", F.log1p("revenue"))
         table = MD.training_frame(feats, FT.TRAFFIC_FEATURES, "y", KEYS, DATE).cache()
-        bounds = fold_bounds(table)
+        return BoostedData(table, fold_bounds(table))
 
-        parallel = MD.fold_parallelism(spark, len(bounds))
+    return _cached(spark, "boosted_data", root, build)
 
-        def fit(i):
-            row = bounds.iloc[i]
-            train, valid = _split(table, row)
-            model, stop = MD.early_stopped_boosting(train, valid, "y", max_rounds, patience,
-                                                    concurrent=parallel)
+
+def boosted_folds(spark: SparkSession, root: str, folds: list[int]) -> dict[int, tuple]:
+    """Model and stopping record of the given folds; only folds not fitted yet are fitted."""
+    data = boosted_data(spark, root)
+    budget = boost_budget(spark)
+    parallel = MD.fold_parallelism(spark, len(folds))
+
+    def fit(fold):
+        row = data.bounds[data.bounds["fold"] == fold].iloc[0]
+        return _cached(spark, "boosted_fold", root, lambda: MD.early_stopped_boosting(
+            *_split(data.table, row), "y", *budget, concurrent=parallel), fold, *budget)
+
+    return MD.fit_folds(fit, folds, parallel)
+
+
+def _all_folds(spark: SparkSession, root: str) -> list[int]:
+    return [int(f) for f in boosted_data(spark, root).bounds["fold"]]
+
+
+def boosted_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every fold's predictions of its valid rows by the trees up to the best round."""
+    def build():
+        data, parts = boosted_data(spark, root), []
+        for fold, (model, stop) in boosted_folds(spark, root, _all_folds(spark, root)).items():
+            _, valid = _split(data.table, data.bounds[data.bounds["fold"] == fold].iloc[0])
             tables = TT.model_tables(spark, model, len(FT.TRAFFIC_FEATURES)).head(stop.best_round)
-            scored = TT.predict_frame(valid.select("store_id", DATE, "revenue",
-                                                   *FT.TRAFFIC_FEATURES),
-                                      tables, FT.TRAFFIC_FEATURES, "log_prediction")
-            pred = scored.select(F.lit(int(row.fold)).alias("fold"), "store_id", DATE, "revenue",
-                                 F.expm1("log_prediction").alias("prediction"))
-            return pred, stop
-
-        fits = MD.fit_folds(fit, list(range(len(bounds))), parallel)
-        pred = fits[0][0]
-        for i in range(1, len(bounds)):
-            pred = pred.unionByName(fits[i][0])
-        stops = {int(bounds.iloc[i].fold): fits[i][1] for i in range(len(bounds))}
-        last = stops[max(stops)]
-        final = MD.fit_boosted(table, "y", last.best_round, MD.BOOSTED_FINAL)
-        return ForestRun(table, bounds, pred.cache(), final, extra={"stops": stops})
+            scored = TT.predict_frame(
+                valid.select("store_id", DATE, "revenue", *FT.TRAFFIC_FEATURES), tables,
+                FT.TRAFFIC_FEATURES, "log_prediction")
+            parts.append(scored.select(F.lit(fold).alias("fold"), "store_id", DATE, "revenue",
+                                       F.expm1("log_prediction").alias("prediction")))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.cache()
+
+    return _cached(spark, "boosted_predictions", root, build, *boost_budget(spark))
+
+
+def boosted_final(spark: SparkSession, root: str) -> FinalModel:
+    """The model of all rows, grown for the last fold's best number of rounds."""
+    def build():
+        last = max(_all_folds(spark, root))
+        stop = boosted_folds(spark, root, [last])[last][1]
+        return FinalModel(MD.fit_boosted(boosted_data(spark, root).table, "y", stop.best_round,
+                                         MD.BOOSTED_FINAL))
 
-    return _cached(spark, "boosted", root, build, max_rounds, patience)
+    return _cached(spark, "boosted_final", root, build, *boost_budget(spark))
 
 
 def boosted_best_round(spark: SparkSession, root: str) -> DataFrame:
     """Early stopping per fold: best round, rounds built and the best validation loss."""
-    run = boosted_run(spark, root)
+    fits = boosted_folds(spark, root, _all_folds(spark, root))
     rows = [(f, s.best_round, s.rounds_run, float(s.best_loss))
-            for f, s in sorted(run.extra["stops"].items())]
+            for f, (_, s) in sorted(fits.items())]
     return spark.createDataFrame(rows, "fold INT, best_round INT, rounds_run INT, best_loss DOUBLE")
 
 
 def boosted_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE and R² of the early-stopped boosted model per fold, and their means."""
-    run = boosted_run(spark, root)
-    rounds = spark.createDataFrame(
-        [(f, s.best_round) for f, s in run.extra["stops"].items()], "fold INT, best_round INT")
-    cv = _cv_summary(run.predictions, run.bounds, run.table).join(rounds, "fold")
+    data, predictions = boosted_data(spark, root), boosted_predictions(spark, root)
+    fits = boosted_folds(spark, root, _all_folds(spark, root))
+    rounds = spark.createDataFrame([(f, s.best_round) for f, (_, s) in fits.items()],
+                                   "fold INT, best_round INT")
+    cv = _cv_summary(predictions, data.bounds, data.table).join(rounds, "fold")
     cv = cv.select("fold", "train_rows", "valid_rows", "best_round", "mae", "rmse", "r2")
     return _with_mean(cv, ["mae", "rmse", "r2"], ["fold", "train_rows", "valid_rows",
                                                   "best_round"])
 
 
-def _boosted_tables(spark: SparkSession, run: ForestRun) -> TT.TreeTables:
+def _boosted_tables(spark: SparkSession, run: FinalModel) -> TT.TreeTables:
     if run.tables is None:
-        run.extra["nodes"] = TT.node_table(spark, run.model)
-        run.tables = TT.tables_from_nodes(run.extra["nodes"], list(run.model.treeWeights),
+        run.nodes = TT.node_table(spark, run.model)
+        run.tables = TT.tables_from_nodes(run.nodes, list(run.model.treeWeights),
                                           len(FT.TRAFFIC_FEATURES))
     return run.tables
 
 
 def boosted_gain_importance(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 features of the final boosted model by average gain per split."""
-    run = boosted_run(spark, root)
+    run = boosted_final(spark, root)
     _boosted_tables(spark, run)
-    gains = TT.gain_table(run.extra["nodes"], list(run.model.treeWeights))
+    gains = TT.gain_table(run.nodes, list(run.model.treeWeights))
     per = gains.groupby("feature_index")["gain"].mean()
     rows = [(FT.TRAFFIC_FEATURES[int(i)], float(g)) for i, g in per.items() if g > 0]
     return _ranked(spark, rows, "gain", TOP_GAIN)
@@ -325,17 +362,19 @@ def boosted_gain_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def boosted_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Shapley attributions of the final boosted model for every training row (log units)."""
-    run = boosted_run(spark, root)
-    if "shap" not in run.extra:
-        tables = _boosted_tables(spark, run)
-        run.extra["shap"] = TT.shap_frame(run.table, tables, FT.TRAFFIC_FEATURES,
-                                          ["store_id", DATE]).cache()
-    return run.extra["shap"]
+    run = boosted_final(spark, root)
+    if run.shap is None:
+        run.shap = TT.shap_frame(boosted_data(spark, root).table, _boosted_tables(spark, run),
+                                 FT.TRAFFIC_FEATURES, ["store_id", DATE]).cache()
+    return run.shap
 
 
 def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Horizon forecast of the boosted model with the capped 90-row cost ratio."""
-    run = boosted_run(spark, root)
+    """Horizon forecast of the boosted model with the capped 90-row cost ratio.
+
+    Fails unless every store of the history has all horizon days and every row has a margin.
+    """
+    run = boosted_final(spark, root)
     hist = history(spark, root)
     rows = horizon_traffic_features(hist, Tables(spark, root).site_traffic) \
         .withColumnRenamed("date", DATE)
@@ -343,18 +382,26 @@ def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
                                                    DATE))
     scored = scored.withColumn("rev", F.expm1("prediction"))
     ratio = S.cogs_ratio_capped(hist, KEYS, 90, BOOSTED_COGS_CAP).select(*KEYS, "ratio")
-    return _money(scored, ratio, "rev")
+    forecast = _money(scored, ratio, "rev").cache()
+    check_forecast(forecast, hist.select("store_id").distinct())
+    return forecast
 
 
 class ForecastCheckError(RuntimeError):
     """Raised when a forecast misses horizon rows or has a row without margin."""
 
 
-def check_forecast(forecast: DataFrame, horizon_days: int = HORIZON_DAYS) -> None:
-    """Fail unless each series has ``horizon_days`` rows and every revenue > cogs."""
+def check_forecast(forecast: DataFrame, stores: DataFrame | None = None,
+                   horizon_days: int = HORIZON_DAYS) -> None:
+    """Fail unless each series has ``horizon_days`` rows and every revenue > cogs.
+
+    ``stores`` lists the series that must be there; one without any forecast row fails too.
+    """
     bad = forecast.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.coalesce(F.col("revenue") > F.col("cogs"), F.lit(False))).alias("fail"))
+    if stores is not None:
+        bad = stores.join(bad, "store_id", "left").fillna(0, ["rows", "fail"])
     bad = bad.where((F.col("rows") != horizon_days) | (F.col("fail") > 0)).collect()
     if bad:
         raise ForecastCheckError(f"forecast checks failed: {[r.asDict() for r in bad]}")
@@ -363,12 +410,11 @@ def check_forecast(forecast: DataFrame, horizon_days: int = HORIZON_DAYS) -> Non
 def run_boosted_forecast(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The boosted job: CV, importances, attributions (a failure there is only
     reported), output checks (fatal), then the per-store CSVs."""
-    forecast = boosted_forecast(spark, root).cache()
+    forecast = boosted_forecast(spark, root)
     try:
         boosted_shap_values(spark, root).agg(F.count(F.lit(1))).collect()
     except Exception as exc:
         log.warning("attributions failed: %s", exc)
-    check_forecast(forecast)
     write_forecast(forecast, out, KEYS)
     return forecast
 
@@ -378,9 +424,9 @@ def run_boosted_forecast(spark: SparkSession, root: str, out: str) -> DataFrame:
 def cv_errors_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation errors of both learned forecasts per model, fold and store."""
     parts = []
-    for name, run in (("lag_forest", lag_forest_run(spark, root)),
-                      ("boosted", boosted_run(spark, root))):
-        parts.append(run.predictions.select(F.lit(name).alias("model"), "fold", "store_id",
+    for name, predictions in (("lag_forest", lag_forest_run(spark, root).predictions),
+                              ("boosted", boosted_predictions(spark, root))):
+        parts.append(predictions.select(F.lit(name).alias("model"), "fold", "store_id",
                                             "revenue", "prediction"))
     pred = parts[0].unionByName(parts[1])
     err = F.abs(F.col("revenue") - F.col("prediction"))

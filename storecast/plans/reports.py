@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -515,18 +516,19 @@ def write_kpi_report_monthly(spark: SparkSession, root: str, out: str) -> int:
     """Write the monthly report partitioned by month, replacing only changed months.
 
     The new report is compared with the stored one (a null-safe row difference);
-    only months whose row differs are rewritten (dynamic partition overwrite). The changed rows are checkpointed
-    into the shared checkpoint folder first, so the write never reads the folder it
-    replaces. Returns the number of months written.
+    only months whose row differs are rewritten. The changed rows are checkpointed into the
+    shared checkpoint folder first, so the write never reads the folder it replaces. Returns the number of months written.
     """
     from storecast.session import checkpoint_root
 
     checkpoint_root(spark)
     report = kpi_report_monthly(spark, root).withColumn(
         "month", F.coalesce(F.col("year_month"), F.lit("none")))
-    try:
-        existing = spark.read.parquet(out)
-    except Exception:
+    try:  # with the report's own types: a month read back from folder names would be a number
+        existing = spark.read.schema(report.schema).parquet(out)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         changed = report.exceptAll(existing.select(*report.columns))

@@ -130,16 +130,26 @@ def test_boosted_laws(spark, planted):
 
 
 def test_boosted_shap_adds_up_in_log_units(spark, planted):
-    run = L.boosted_run(spark, planted)
+    run, table = L.boosted_final(spark, planted), L.boosted_data(spark, planted).table
     shap = L.boosted_shap_values(spark, planted)
-    pred = run.model.transform(run.table).select("store_id", "sale_date", "prediction")
+    pred = run.model.transform(table).select("store_id", "sale_date", "prediction")
     sums = shap.groupBy("store_id", "sale_date").agg(F.sum("shap").alias("s"),
                                                     F.first("base_value").alias("b"))
     joined = sums.join(pred, ["store_id", "sale_date"]).toPandas()
-    assert len(joined) == run.table.count()
+    assert len(joined) == table.count()
     np.testing.assert_allclose(joined["s"] + joined["b"], joined["prediction"], rtol=1e-6)
 
 
+def test_forecast_check_fails_without_margin_or_store(spark):
+    days = spark.range(3).selectExpr("1L AS store_id", "date_add('2023-01-01', id) AS date",
+                                     "10.0 AS revenue", "9.0 AS cogs")
+    L.check_forecast(days, days.select("store_id").distinct(), horizon_days=3)
+    with pytest.raises(L.ForecastCheckError):
+        L.check_forecast(days.withColumn("cogs", F.lit(10.0)), horizon_days=3)
+    with pytest.raises(L.ForecastCheckError):
+        L.check_forecast(days, spark.range(1, 3).toDF("store_id"), horizon_days=3)
+
+
 def test_reports_over_both_models(spark, planted):
     errors = L.cv_errors_by_store(spark, planted).toPandas()
     for model, cv in (("lag_forest", L.lag_forest_cross_validation(spark, planted)),

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 
 from storecast.plans import history, reports, seasonal
+from storecast.sources.sinks import write_table
 
 
 def test_forecast_csv_per_store(spark, root, scratch):
@@ -46,3 +47,17 @@ def test_clean_history_table(spark, root, scratch):
     stored = spark.read.parquet(out)
     fresh = history.clean_daily_revenue(spark, root)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
+
+
+def test_partitioned_write_keeps_other_partitions_under_static_overwrite(spark, scratch):
+    path = f"{scratch}/months"
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        months = spark.createDataFrame([("202001", 1), ("202002", 2)], "month string, n int")
+        write_table(months, path, partition_by=["month"])
+        write_table(months.where("n = 2").selectExpr("month", "5 AS n"), path, partition_by=["month"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    rows = {r.n for r in spark.read.parquet(path).collect()}
+    assert rows == {1, 5}
