@@ -28,7 +28,7 @@ from storecast.llm.texts import documents, map_batches
 #: The tokenizer's word pattern: contractions, letters, numbers, other signs, white space.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SCAN_BYTES = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 NO_RANK = 1 << 60
 
 

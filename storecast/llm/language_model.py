@@ -228,7 +228,7 @@ class _Units:
 
     def of(self, words: list[bytes]) -> list[int]:
         known = self.known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for word in set(words):
             if word not in known:

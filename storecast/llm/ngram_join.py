@@ -47,7 +47,7 @@ class Shingler:
 
     def of(self, text: bytes) -> np.ndarray:
         words, known = lower_words(text), self.known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for word in set(words):
             if word not in known:

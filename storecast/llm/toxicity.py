@@ -26,7 +26,7 @@ from storecast.llm.texts import documents, fold, map_batches, utf8_values
 from storecast.session import scratch_path
 
 BUCKETS = 1 << 24
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Lengths in bytes of the word beginnings that count as terms.
 STEMS = (4, 5, 6, 8)
 #: ASCII signs and digits separate terms.
