@@ -16,6 +16,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
+import struct
+from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +30,12 @@ from pyspark.sql import functions as F
 from storecast.llm.texts import documents, map_batches
 
 #: The tokenizer's word pattern: contractions, letters, numbers, other signs, white space.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: L, N and S stand for the ranges of letters, numbers and white space.
+WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
 SCAN_BYTES = 256
 CACHED_WORDS = 200_000
 NO_RANK = 1 << 60
+ID_BITS = 32  # a merge is its rank and, in the low bits, the id of the merged token
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,6 +48,32 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@cache
+def word_pattern() -> re.Pattern:
+    """WORDS with its character ranges written out, for which ``re`` is the faster matcher."""
+    letters = "".join(map(chr, range(0x110000)))
+    ranges = {name: "".join(f"\\U{m.start():08x}-\\U{m.end() - 1:08x}"
+                            for m in regex.finditer(kind, letters))
+              for name, kind in (("L", r"\p{L}+"), ("N", r"\p{N}+"), ("S", r"\s+"))}
+    return re.compile(re.sub("[LNS]", lambda m: ranges[m[0]], WORDS))
+
+
+class _Tokens(dict):
+    """Packed token ids by word, worked out when first asked for and held within bounds."""
+
+    def __init__(self, merge):
+        self.merge = merge
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.merge(word.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= SCAN_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
+
+
 class Bpe:
     """Vocabulary, merge ranks and special tokens of one byte-level BPE file."""
 
@@ -55,71 +87,61 @@ class Bpe:
         self.first = [0] * 256
         for letter, b in letters.items():
             self.first[b] = ids[letter]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b])
+        self.merges = {(ids[a], ids[b]): rank << ID_BITS | ids[a + b]
                        for rank, (a, b) in enumerate(spec["model"]["merges"])}
-        self.words = regex.compile(WORDS)
-        self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.known: dict[str, bytes] = {}
+        self.words = word_pattern()
+        self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        self.known = _Tokens(self.merge)
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
         return self._scan(word) if len(word) <= SCAN_BYTES else self._heap(word)
 
-    def _rank(self, left: int, right: int) -> int:
-        found = self.merges.get((left, right))
-        return found[0] if found else NO_RANK
-
     def _scan(self, word: bytes) -> list[int]:
+        merge_of = self.merges.get
         parts = [self.first[b] for b in word]  # the token that starts at each boundary
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:])]
+        ranks = list(map(merge_of, zip(parts, parts[1:]), repeat(NO_RANK)))
         while ranks and (lowest := min(ranks)) < NO_RANK:
             i = ranks.index(lowest)
-            parts[i] = self.merges[parts[i], parts[i + 1]][1]
+            parts[i] = lowest & ((1 << ID_BITS) - 1)
             del parts[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = self._rank(parts[i], parts[i + 1])
+                ranks[i] = merge_of((parts[i], parts[i + 1]), NO_RANK)
             if i:
-                ranks[i - 1] = self._rank(parts[i - 1], parts[i])
+                ranks[i - 1] = merge_of((parts[i - 1], parts[i]), NO_RANK)
         return parts
 
     def _heap(self, word: bytes) -> list[int]:
+        merge_of = self.merges.get
         parts: list[int | None] = [self.first[b] for b in word]
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         heap = [(r, i, parts[i], parts[i + 1]) for i in range(len(parts) - 1)
-                if (r := self._rank(parts[i], parts[i + 1])) < NO_RANK]
+                if (r := merge_of((parts[i], parts[i + 1]))) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            merge, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j >= len(parts) or parts[j] != right:
                 continue
-            parts[i], parts[j] = self.merges[left, right][1], None
+            parts[i], parts[j] = merge & ((1 << ID_BITS) - 1), None
             after[i] = after[j]
             if after[i] < len(parts):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(parts) and (r := self._rank(parts[a], parts[b])) < NO_RANK:
+                if a < 0 or b >= len(parts):
+                    continue
+                if (r := merge_of((parts[a], parts[b]))) is not None:
                     heapq.heappush(heap, (r, a, parts[a], parts[b]))
         return [p for p in parts if p is not None]
 
-    def _word(self, word: str) -> bytes:
-        packed = self.known.get(word)
-        if packed is None:
-            packed = np.array(self.merge(word.encode()), dtype="<u4").tobytes()
-            if len(word) <= SCAN_BYTES:
-                if len(self.known) >= CACHED_WORDS:
-                    self.known.clear()
-                self.known[word] = packed
-        return packed
-
     def encode(self, text: str) -> bytes:
         """Packed token ids of a text; special tokens in it become their own ids."""
-        out, start = [], 0
+        out, start, tokens_of = [], 0, self.known.__getitem__
         for found in self.specials.finditer(text):
-            out += map(self._word, self.words.findall(text, start, found.start()))
-            out.append(np.array([self.special[found[0]]], dtype="<u4").tobytes())
+            out += map(tokens_of, self.words.findall(text, start, found.start()))
+            out.append(struct.pack("<I", self.special[found[0]]))
             start = found.end()
-        out += map(self._word, self.words.findall(text[start:] if start else text))
+        out += map(tokens_of, self.words.findall(text[start:] if start else text))
         return b"".join(out)
 
     def decode(self, packed: bytes) -> str:
