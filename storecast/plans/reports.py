@@ -608,20 +608,26 @@ LEFT JOIN v ON v.k IS NOT DISTINCT FROM keys.k"""
 # --- inventory and payments ----------------------------------------------------------
 
 def stock_value_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    """Stock on hand, its value at list price, units sold and stockout share per
-    product category and snapshot month.
+    """Month-end stock, its value at list price, units sold and stockout share per
+    product category and month.
 
-    Snapshots are summed per product and month first (one partial row per product
-    and task), then matched to the bounded product dimension.
+    The stock of a product in a warehouse is what the month's latest snapshot says, so a
+    mid-month correction is not added to it. Units sold and stockouts count every snapshot
+    once, however often it was delivered. A product, warehouse and month holds at most one
+    snapshot a day, which bounds the sets; the result then meets the product dimension.
     """
     t = Tables(spark, root)
-    per_product = t.stock_snapshots.groupBy(
-        "product_id", year_month("snapshot_date").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("snapshots"),
-        F.sum("stock_on_hand").alias("stock_on_hand"),
-        F.sum("units_sold").alias("units_sold"),
-        F.sum("stockout_flag").alias("stockouts"))
-    priced = star.lookup(per_product, star.product_attributes(t.products), "product_id",
+    month = t.stock_snapshots.groupBy(
+        "product_id", "warehouse_id", year_month("snapshot_date").alias("year_month")).agg(
+        F.collect_set(F.struct("snapshot_date", "stock_on_hand", "units_sold", "stockout_flag"))
+        .alias("days"))
+    total = lambda name: F.aggregate("days", F.lit(0).cast("bigint"),
+                                     lambda held, day: held + day[name])
+    stock = month.select("product_id", "year_month", F.size("days").alias("snapshots"),
+                         F.array_max("days").stock_on_hand.alias("stock_on_hand"),
+                         total("units_sold").alias("units_sold"),
+                         total("stockout_flag").alias("stockouts"))
+    priced = star.lookup(stock, star.product_attributes(t.products), "product_id",
                          ["category", "price"])
     agg = priced.groupBy("category", "year_month").agg(
         F.sum("snapshots").cast("bigint").alias("snapshots"),
@@ -635,13 +641,19 @@ def stock_value_by_category_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 STOCK_VALUE_BY_CATEGORY_MONTH_SQL = f"""
-WITH {PRODUCTS_CTE}
-SELECT p.category, strftime(s.snapshot_date, '%Y%m') AS year_month, count(*)::BIGINT AS snapshots,
-       sum(s.stock_on_hand)::BIGINT AS stock_on_hand,
-       coalesce(sum(s.stock_on_hand * p.price), 0)::DECIMAL(38,2) AS stock_value,
+WITH {PRODUCTS_CTE},
+snaps AS (SELECT DISTINCT product_id, warehouse_id, snapshot_date, stock_on_hand, units_sold,
+                 stockout_flag, strftime(snapshot_date, '%Y%m') AS year_month
+          FROM stock_snapshots),
+dated AS (SELECT *, max(snapshot_date) OVER (PARTITION BY product_id, warehouse_id, year_month)
+                 = snapshot_date AS latest
+          FROM snaps)
+SELECT p.category, s.year_month, count(*)::BIGINT AS snapshots,
+       sum(s.stock_on_hand) FILTER (latest)::BIGINT AS stock_on_hand,
+       coalesce(sum(s.stock_on_hand * p.price) FILTER (latest), 0)::DECIMAL(38,2) AS stock_value,
        sum(s.units_sold)::BIGINT AS units_sold,
        sum(s.stockout_flag)::DOUBLE / count(*) AS stockout_share
-FROM stock_snapshots s LEFT JOIN prod p ON p.product_id = s.product_id GROUP BY ALL"""
+FROM dated s LEFT JOIN prod p ON p.product_id = s.product_id GROUP BY ALL"""
 
 
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 from oracle import assert_matches, duck
+from pyspark.sql import functions as F
 
 from storecast.plans import reports as R
 
@@ -77,3 +78,24 @@ def test_approx_wait_quantiles_rank_error(spark, root):
             lo = max(1, math.floor(target - 0.01 * n))
             hi = min(n, math.ceil(target + 0.01 * n))
             assert row[name] in set(values[lo - 1:hi]), (row["region"], name)
+
+
+def test_stock_takes_the_latest_snapshot_once(spark, root_sf001, scratch):
+    """Snapshots made up for the test: a copy and a mid-month correction of one product."""
+    for table in ("products", "stock_snapshots"):
+        spark.read.parquet(f"{root_sf001}/{table}.parquet").createOrReplaceTempView(table)
+    product = spark.sql("SELECT product_id, category, price FROM products "
+                        "WHERE price IS NOT NULL ORDER BY product_id LIMIT 1").first()
+    spark.table("products").where(f"product_id = {product.product_id}").limit(1) \
+        .write.parquet(f"{scratch}/products.parquet")
+    spark.sql("SELECT * FROM stock_snapshots LIMIT 1").selectExpr(
+        "explode(array(struct(date'2023-05-15' AS day, 90 AS stock, 4 AS sold),"
+        "              struct(date'2023-05-31' AS day, 70 AS stock, 6 AS sold),"
+        "              struct(date'2023-05-31' AS day, 70 AS stock, 6 AS sold))) AS made", "*") \
+        .withColumns({"snapshot_date": F.col("made.day"), "stock_on_hand": F.col("made.stock"),
+                      "units_sold": F.col("made.sold"), "stockout_flag": F.lit(0),
+                      "product_id": F.lit(product.product_id)}).drop("made") \
+        .write.parquet(f"{scratch}/stock_snapshots.parquet")
+    row = R.stock_value_by_category_month(spark, scratch).first()
+    assert (row.snapshots, row.stock_on_hand, row.units_sold) == (2, 70, 10)
+    assert row.stock_value == 70 * product.price
