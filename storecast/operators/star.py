@@ -78,17 +78,6 @@ def product_attributes(products: DataFrame) -> DataFrame:
         "product_id", normalize_category("category").alias("category"), "cogs", "price")
 
 
-def order_attributes(shop_orders: DataFrame, zip_areas: DataFrame | None = None,
-                     cols: Sequence[str] = ("order_date", "customer_id", "order_status"),
-                     geo_cols: Sequence[str] = ("region",)) -> DataFrame:
-    """Current orders reduced to ``order_id`` and the requested attributes."""
-    cur = current_orders(shop_orders, with_count=False, cols=[*cols, "zip"])
-    if zip_areas is not None and geo_cols:
-        cur = with_geography(cur.select("order_id", "zip", *cols), zip_areas, geo_cols)
-        return cur.select("order_id", *cols, *geo_cols)
-    return cur.select("order_id", *cols)
-
-
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries are one per order; rows equal in order_id are copies."""
     return deliveries.dropDuplicates(["order_id"])

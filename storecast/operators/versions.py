@@ -46,8 +46,3 @@ def first_version(df: DataFrame, keys: Sequence[str], order_col: str,
                   count_col: str | None = None) -> DataFrame:
     """One row per key: the row with the smallest ``order_col`` (the first load)."""
     return _pick(df, keys, order_col, F.min, count_col)
-
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse rows that are copies because they agree on ``keys``."""
-    return df.dropDuplicates(list(keys))

@@ -216,7 +216,8 @@ def forest_shap_values(spark: SparkSession, root: str) -> DataFrame:
     run = lag_forest_run(spark, root)
     if "shap" not in run.extra:
         tables = _forest_tables(spark, run, len(FT.LAG_FEATURES))
-        first = run.table.orderBy(DATE, "store_id").limit(SHAP_ROWS)
+        first = run.table.orderBy(DATE, "store_id").limit(SHAP_ROWS).repartition(
+            spark.sparkContext.defaultParallelism)  # the limit leaves one partition
         run.extra["shap"] = TT.shap_frame(first, tables, FT.LAG_FEATURES,
                                           ["store_id", DATE]).cache()
     return run.extra["shap"]

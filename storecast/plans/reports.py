@@ -562,6 +562,11 @@ def kpi_report_by_region(spark: SparkSession, root: str) -> DataFrame:
         M.late_delivery_rate().alias("late_delivery_rate"))
 
 
+def write_kpi_report_by_region(spark: SparkSession, root: str, out: str) -> None:
+    """Write the region report to a new folder; an existing one fails the job and is kept."""
+    write_table(kpi_report_by_region(spark, root), out, mode="errorifexists")
+
+
 KPI_REPORT_BY_REGION_SQL = _kpi_sql("region", None).replace(
     "SESSIONS", "(SELECT coalesce(sum(sessions), 0)::BIGINT FROM site_traffic)")
 

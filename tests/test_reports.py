@@ -6,6 +6,7 @@ import math
 
 import pytest
 from oracle import assert_matches, duck
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storecast.plans import reports as R
@@ -99,3 +100,12 @@ def test_stock_takes_the_latest_snapshot_once(spark, root_sf001, scratch):
     row = R.stock_value_by_category_month(spark, scratch).first()
     assert (row.snapshots, row.stock_on_hand, row.units_sold) == (2, 70, 10)
     assert row.stock_value == 70 * product.price
+
+
+def test_region_report_is_written_once(spark, root_sf001, scratch):
+    R.write_kpi_report_by_region(spark, root_sf001, f"{scratch}/regions")
+    with pytest.raises(AnalysisException):
+        R.write_kpi_report_by_region(spark, root_sf001, f"{scratch}/regions")
+    stored = spark.read.parquet(f"{scratch}/regions")
+    assert sorted(stored.collect(), key=str) == sorted(
+        R.kpi_report_by_region(spark, root_sf001).collect(), key=str)
