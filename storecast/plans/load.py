@@ -1,21 +1,27 @@
 """Load job: validate the raw retail tables and write a clean star schema.
 
 Every table is read with its declared schema (a type change fails the scan).
-A row is quarantined, with its reasons, when a column that must be filled is
-null or a value is out of its domain; rows that repeat a key that identifies
-them are copies and collapse to one. The clean tables are written next to the
-quarantine tables, one folder per table. All checks are row-level expressions
-plus one aggregate per table, so the job streams through the data once per
-table.
+Rows in which a column that must be filled is null are quarantined with their
+reasons. Rows with a value out of its domain stay, since the reports count them,
+and say so in ``issue``. Copies of a row collapse to one, but for returns and
+reviews, whose repeats the reports count: these are marked in ``repeated``.
+
+The clean tables keep the raw tables' names and columns, so every report and
+forecast also runs on the clean folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.expressions import nan_to_null
-from storecast.sources import IDENTITY_COLUMNS, REQUIRED_COLUMNS, TABLES, read_table, write_table
+from storecast.session import scratch_path
+from storecast.sources import (IDENTITY_COLUMNS, REQUIRED_COLUMNS, TABLES, read_table, table_path,
+                               write_table)
+
+# Tables whose repeated rows count in the reports.
+REPEATS_COUNT = ("order_returns", "product_reviews")
 
 
 def _domain_rules() -> dict[str, list[tuple[str, Column]]]:
@@ -42,52 +48,52 @@ def _prepared(spark: SparkSession, root: str, table: str) -> DataFrame:
     df = read_table(spark, root, table)
     if table == "daily_revenue":
         df = df.withColumn("revenue", nan_to_null("revenue")).withColumn("cogs", nan_to_null("cogs"))
-    reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED_COLUMNS[table]]
-    reasons += [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name))
-                for name, rule in _domain_rules().get(table, [])]
-    reason = F.concat_ws("; ", *reasons)
-    return df.withColumn("quarantine_reason", F.when(reason != "", reason))
+    missing = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED_COLUMNS[table]]
+    odd = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name))
+           for name, rule in _domain_rules().get(table, [])]
+    return df.withColumns({"quarantine_reason": _joined(missing), "issue": _joined(odd)})
+
 
+def _joined(reasons: list[Column]) -> Column:
+    """The reasons that hold, or null if none does."""
+    return F.nullif(F.concat_ws("; ", *reasons), F.lit("")) if reasons else \
+        F.lit(None).cast("string")
 
-def clean_table(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with their reasons) of one raw table."""
-    flagged = _prepared(spark, root, table)
-    bad = flagged.where(F.col("quarantine_reason").isNotNull())
+
+def clean_rows(flagged: DataFrame, table: str) -> DataFrame:
+    """Rows that aren't quarantined, with copies collapsed or, where they count, marked."""
     good = flagged.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
     ident = IDENTITY_COLUMNS.get(table)
-    if ident:
-        good = good.dropDuplicates(list(ident))
-    return good, bad
+    if table in REPEATS_COUNT:
+        nth = F.row_number().over(Window.partitionBy(*ident).orderBy(*ident))
+        return good.withColumn("repeated", nth > 1)
+    return good.dropDuplicates(list(ident)) if ident else good
 
 
-def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Per table: input rows, quarantined rows, collapsed copies and clean rows."""
-    parts = []
+def run_load_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write ``out/clean`` and ``out/quarantine``, one table each per raw table, and return per
+    table how many rows were read, quarantined, collapsed as copies and written.
+
+    The rows read are counted while the clean ones are written; a second scan writes the
+    quarantined ones. Tables that exist already fail the job and are kept.
+    """
+    summary = []
     for table in TABLES:
         flagged = _prepared(spark, root, table)
-        ident = IDENTITY_COLUMNS.get(table)
-        good = F.col("quarantine_reason").isNull()
-        # Identity columns are required, so a clean row never has a null key and
-        # counting distinct keys of clean rows counts the rows that survive the dedupe.
-        clean = (F.count_distinct(*[F.when(good, F.col(c)) for c in ident]) if ident
-                 else F.count_if(good))
-        agg = flagged.agg(F.count(F.lit(1)).alias("input_rows"),
-                          F.count_if(~good).alias("quarantined_rows"),
-                          clean.alias("clean_rows"))
-        parts.append(agg.select(
-            F.lit(table).alias("table_name"), "input_rows", "quarantined_rows",
-            (F.col("input_rows") - F.col("quarantined_rows") - F.col("clean_rows"))
-            .alias("duplicate_rows"), "clean_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        seen = Observation(table)
+        counted = flagged.observe(seen, F.count(F.lit(1)).alias("read"),
+                                  F.count("quarantine_reason").alias("bad"))
+        path = table_path(f"{out}/clean", table)
+        write_table(clean_rows(counted, table), path, mode="errorifexists")
+        write_table(flagged.where(F.col("quarantine_reason").isNotNull()),
+                    table_path(f"{out}/quarantine", table), mode="errorifexists")
+        read, bad = seen.get["read"], seen.get["bad"]
+        clean = read_table(spark, f"{out}/clean", table).count()
+        summary.append((table, read, bad, read - bad - clean, clean))
+    return spark.createDataFrame(summary, "table_name STRING, input_rows BIGINT, quarantined_rows "
+                                          "BIGINT, duplicate_rows BIGINT, clean_rows BIGINT")
 
 
-def run_load_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write ``out/clean/<table>`` and ``out/quarantine/<table>``; return the summary."""
-    for table in TABLES:
-        good, bad = clean_table(spark, root, table)
-        write_table(good, f"{out}/clean/{table}")
-        write_table(bad, f"{out}/quarantine/{table}")
-    return load_star_schema(spark, root)
+def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Load into a new folder under the shared checkpoint folder; returns the row counts."""
+    return run_load_star_schema(spark, root, scratch_path(spark, "star-schema"))

@@ -1,10 +1,10 @@
-"""Load job: counts add up and the written clean tables hold no bad row or copy."""
+"""Load job: counts add up, bad rows and copies go, and reports agree on raw and clean tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from storecast.plans import load
+from storecast.plans import load, reports
 from storecast.sources import IDENTITY_COLUMNS, REQUIRED_COLUMNS, TABLES
 
 
@@ -21,13 +21,17 @@ def test_summary_adds_up(spark, root):
 def test_written_tables(spark, root, scratch):
     summary = {r["table_name"]: r for r in load.run_load_star_schema(spark, root, scratch).collect()}
     for table in TABLES:
-        clean = spark.read.parquet(f"{scratch}/clean/{table}")
-        bad = spark.read.parquet(f"{scratch}/quarantine/{table}")
+        clean = spark.read.parquet(f"{scratch}/clean/{table}.parquet")
+        bad = spark.read.parquet(f"{scratch}/quarantine/{table}.parquet")
         assert clean.count() == summary[table]["clean_rows"]
         assert bad.count() == summary[table]["quarantined_rows"]
         for c in REQUIRED_COLUMNS[table]:
             assert clean.where(F.col(c).isNull()).count() == 0
         ident = IDENTITY_COLUMNS.get(table)
         if ident:
-            assert clean.select(*ident).distinct().count() == clean.count()
-    assert bad.where(F.col("quarantine_reason").isNull()).count() == 0
+            once = clean.where("NOT repeated") if table in load.REPEATS_COUNT else clean
+            assert clean.select(*ident).distinct().count() == once.count()
+        assert bad.where(F.col("quarantine_reason").isNull()).count() == 0
+    for report in (reports.gross_margin_by_month, reports.return_rate_by_category):
+        assert sorted(report(spark, f"{scratch}/clean").collect(), key=str) == sorted(
+            report(spark, root).collect(), key=str)
