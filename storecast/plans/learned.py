@@ -3,9 +3,10 @@
 Each learned forecast is one pooled MLlib model over all stores' rows. Folds of
 the time-ordered cross-validation are date ranges, so a fold's train and valid
 sets are range filters on the cached feature table, and the five folds' fits are
-submitted concurrently. A fitted run (cross-validation, final model, tree
-tables) is kept per session and input, so the queries that report on one run
-(errors, importances, attributions, forecast) share its fits.
+submitted concurrently. Fits are made when first asked for and kept per session,
+so that queries on errors, importances, attributions and forecasts share them. They
+belong to the input files as they were: when these change, the old fits are
+released and made anew.
 
 The boosting budget can be set per session with the Spark conf keys
 ``spark.storecast.boost.maxRounds`` and ``spark.storecast.boost.patience``; both default to
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import logging
 import threading
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +35,8 @@ from storecast.plans.features import (folds_of, horizon_lag_features, horizon_tr
 from storecast.plans.history import KEYS, history
 from storecast.plans.seasonal import HORIZON_DAYS, forecast_checks_of
 from storecast.session import checkpoint_root
-from storecast.sources import Tables, write_forecast
+from storecast.sources import Tables, table_path, write_forecast
+from storecast.sources.tables import stored_files
 
 log = logging.getLogger(__name__)
 DATE = "sale_date"
@@ -44,7 +47,8 @@ TOP_IMPORTANCE = 10
 TOP_GAIN = 15
 BOOSTED_COGS_CAP = 0.9
 
-_RUNS: dict = {}
+_RUNS: dict = {}  # by application, stage and folder: the input's files and what was made of them
+_LOCKS: dict = {}
 _LOCK = threading.Lock()
 
 
@@ -60,12 +64,29 @@ def _cached(spark: SparkSession, name: str, root: str, build, *extra):
     # shared folder, so long fits keep a short lineage.
     checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, name, root.rstrip("/"), *extra)
+    files = [stored_files(spark, table_path(root, t)) for t in ("daily_revenue", "site_traffic")]
     with _LOCK:
-        lock = _RUNS.setdefault(("lock", *key), threading.Lock())
+        lock = _LOCKS.setdefault(key, threading.Lock())
     with lock:
-        if key not in _RUNS:
-            _RUNS[key] = build()
-        return _RUNS[key]
+        made_from, run = _RUNS.get(key, (None, None))
+        if made_from != files:
+            _release(run)
+            run = build()
+            _RUNS[key] = files, run
+        return run
+
+
+def _release(run) -> None:
+    """Free the cached tables that a run holds."""
+    for held in (run, *getattr(run, "__dict__", {}).values()):
+        if isinstance(held, DataFrame):
+            held.unpersist()
+
+
+def release_runs() -> None:
+    """Forget all fits of this process and free their cached tables."""
+    while _RUNS:
+        _release(_RUNS.popitem()[1][1])
 
 
 def fold_bounds(dates: DataFrame, k: int = FOLDS) -> pd.DataFrame:
@@ -120,7 +141,9 @@ def calendar_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
         cal = hist.select("store_id", DATE, "revenue",
                           *FT.calendar_feature_columns(DATE, FT.CALENDAR_FEATURES))
         train = MD.training_frame(cal, FT.CALENDAR_FEATURES, "revenue", KEYS, DATE).cache()
-        return MD.fit_forest(train, "revenue", MD.CALENDAR_FOREST)
+        model = MD.fit_forest(train, "revenue", MD.CALENDAR_FOREST)
+        train.unpersist()
+        return model
 
     model = _cached(spark, "calendar_forest", root, build)
     rows = horizon_rows(hist, KEYS, date=DATE).select(
@@ -144,39 +167,54 @@ def write_calendar_forest_forecast(spark: SparkSession, root: str, out: str) ->
 
 # --- lag forest -------------------------------------------------------------------------
 
-@dataclass
 class ForestRun:
-    table: DataFrame
-    bounds: pd.DataFrame
-    predictions: DataFrame
-    model: object
-    tables: TT.TreeTables | None = None
-    extra: dict = field(default_factory=dict)
+    """The lag forest on one training table; every part is made when first asked for."""
 
+    def __init__(self, table: DataFrame):
+        self.table = table
 
-def lag_forest_run(spark: SparkSession, root: str) -> ForestRun:
-    """Cross-validate and refit the lag forest once per session and input."""
-    def build():
-        feats = lag_features_of(history(spark, root))
-        table = MD.training_frame(feats, FT.LAG_FEATURES, "revenue", KEYS, DATE).cache()
-        bounds = fold_bounds(table)
+    @cached_property
+    def bounds(self) -> pd.DataFrame:
+        return fold_bounds(self.table)
 
-        parallel = MD.fold_parallelism(spark, len(bounds))
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Every fold's predictions of its valid rows: one fit per fold."""
+        parallel = MD.fold_parallelism(self.table.sparkSession, len(self.bounds))
 
         def fit(i):
-            row = bounds.iloc[i]
-            train, valid = _split(table, row)
+            row = self.bounds.iloc[i]
+            train, valid = _split(self.table, row)
             model = MD.fit_forest(train, "revenue", MD.LAG_FOREST, concurrent=parallel)
             return model.transform(valid).select(
                 F.lit(int(row.fold)).alias("fold"), "store_id", DATE, "revenue", "prediction")
 
-        preds = MD.fit_folds(fit, list(range(len(bounds))), parallel)
-        pred = preds[0]
-        for i in range(1, len(bounds)):
-            pred = pred.unionByName(preds[i])
-        pred = pred.cache()
-        final = MD.fit_forest(table, "revenue", MD.LAG_FOREST)
-        return ForestRun(table, bounds, pred, final)
+        parts = MD.fit_folds(fit, list(range(len(self.bounds))), parallel)
+        out = parts[0]
+        for i in range(1, len(self.bounds)):
+            out = out.unionByName(parts[i])
+        return out.cache()
+
+    @cached_property
+    def model(self):
+        """The forest of all rows."""
+        return MD.fit_forest(self.table, "revenue", MD.LAG_FOREST)
+
+    @cached_property
+    def attributions(self) -> DataFrame:
+        """Shapley values of the first SHAP_ROWS rows."""
+        spark = self.table.sparkSession
+        tables = TT.model_tables(spark, self.model, len(FT.LAG_FEATURES))
+        first = self.table.orderBy(DATE, "store_id").limit(SHAP_ROWS).repartition(
+            spark.sparkContext.defaultParallelism)  # the limit leaves one partition
+        return TT.shap_frame(first, tables, FT.LAG_FEATURES, ["store_id", DATE]).cache()
+
+
+def lag_forest_run(spark: SparkSession, root: str) -> ForestRun:
+    """The lag forest's training table and fits, kept per session and input."""
+    def build():
+        feats = lag_features_of(history(spark, root))
+        return ForestRun(MD.training_frame(feats, FT.LAG_FEATURES, "revenue", KEYS, DATE).cache())
 
     return _cached(spark, "lag_forest", root, build)
 
@@ -205,22 +243,9 @@ def _ranked(spark: SparkSession, rows, value: str, k: int) -> DataFrame:
     return df.withColumn("rank", w.cast("int")).where(F.col("rank") <= k)
 
 
-def _forest_tables(spark: SparkSession, run: ForestRun, n_features: int) -> TT.TreeTables:
-    if run.tables is None:
-        run.tables = TT.model_tables(spark, run.model, n_features)
-    return run.tables
-
-
 def forest_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Shapley attributions of the refitted lag forest for the first 200 training rows."""
-    run = lag_forest_run(spark, root)
-    if "shap" not in run.extra:
-        tables = _forest_tables(spark, run, len(FT.LAG_FEATURES))
-        first = run.table.orderBy(DATE, "store_id").limit(SHAP_ROWS).repartition(
-            spark.sparkContext.defaultParallelism)  # the limit leaves one partition
-        run.extra["shap"] = TT.shap_frame(first, tables, FT.LAG_FEATURES,
-                                          ["store_id", DATE]).cache()
-    return run.extra["shap"]
+    return lag_forest_run(spark, root).attributions
 
 
 def lag_forest_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the files of a table; none where the path is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
+
+
 class Tables:
     """Lazy accessor for the tables of one root: ``Tables(spark, root).shop_orders``."""
 

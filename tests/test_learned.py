@@ -110,6 +110,22 @@ def test_forest_importance_and_shap_laws(spark, planted):
     np.testing.assert_allclose(joined["s"] + joined["b"], joined["prediction"], rtol=1e-6)
 
 
+def test_forecast_follows_replaced_input(spark, planted, monkeypatch):
+    """A ledger that was replaced in its folder is learned from anew; importances fit no folds."""
+    root = tempfile.mkdtemp(prefix="replaced-", dir=spark._test_scratch)
+    monkeypatch.setitem(L.MD.LAG_FOREST, "numTrees", 3)
+    ledger = spark.read.parquet(f"{planted}/daily_revenue.parquet")
+    ledger.write.parquet(f"{root}/daily_revenue.parquet")
+    before = L.lag_forest_run(spark, root)
+    L.forest_feature_importance(spark, root).collect()
+    assert L.lag_forest_run(spark, root) is before and "predictions" not in vars(before)
+    low = L.lag_forest_forecast(spark, root).agg(F.avg("revenue")).first()[0]
+    ledger.withColumn("revenue", F.col("revenue") * 10).write.mode("overwrite") \
+        .parquet(f"{root}/daily_revenue.parquet")
+    high = L.lag_forest_forecast(spark, root).agg(F.avg("revenue")).first()[0]
+    assert high > 5 * low and not before.table.is_cached
+
+
 def test_boosted_laws(spark, planted):
     rounds = L.boosted_best_round(spark, planted).toPandas()
     assert len(rounds) == 5
@@ -141,7 +157,7 @@ def test_boosted_shap_adds_up_in_log_units(spark, planted):
 
 
 def test_forecast_check_fails_without_margin_or_store(spark):
-    days = spark.range(3).selectExpr("1L AS store_id", "date_add('2023-01-01', id) AS date",
+    days = spark.range(3).selectExpr("1L AS store_id", "date_add('2023-01-01', CAST(id AS INT)) AS date",
                                      "10.0 AS revenue", "9.0 AS cogs")
     L.check_forecast(days, days.select("store_id").distinct(), horizon_days=3)
     with pytest.raises(L.ForecastCheckError):
