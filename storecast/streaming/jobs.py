@@ -89,14 +89,13 @@ def start_daily_order_revenue(spark: SparkSession, root: str, table: str, checkp
     Orders (current versions) and products are read whole from ``root`` and
     joined to each micro-batch; the batch's daily sums are added to the table.
     """
-    t = Tables(spark, root)
-    orders = star.current_orders(t.shop_orders, with_count=False).select("order_id", "order_date")
-    products = t.products
     stream = read_stream(spark, lines_feed or table_path(root, "order_lines"), "order_lines",
                          max_files_per_trigger)
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_daily(previous, daily_line_sums(batch, orders, products))
+        t = Tables(spark, root)  # lists the files anew, so that orders written since are seen
+        orders = star.current_orders(t.shop_orders, with_count=False, cols=["order_date"])
+        return merge_daily(previous, daily_line_sums(batch, orders, t.products))
 
     return start_upsert_stream(stream, table, checkpoint, merge, available_now)
 
