@@ -115,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     both = both.withColumn("slots", slots)
     distinct = lambda take: F.size(F.array_distinct(F.transform("slots", take)))
     pairs = distinct(lambda s: F.struct(s["a"], s["f"]))
-    return (both.filter((pairs == distinct(lambda s: s["a"])) & (pairs == distinct(lambda s: s["f"])))
+    return (both.filter(pairs == distinct(lambda s: s["a"]))
             .withColumn("verbatim", F.forall("slots", lambda s: s["a"] == s["f"]))
             .groupBy("id", "item").agg(F.max("matched_words").alias("matched_words"),
                                        F.bool_or("verbatim").alias("verbatim")))

@@ -178,6 +178,18 @@ def test_leaks_with_other_numbers_and_names(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def leaks_of(spark, items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    """Positions of the texts and of the items that they leak."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.id, r.item) for r in decontamination.find_leaks(rows, benchmark).collect()}
+
+
+def test_leak_whose_new_numbers_are_equal(spark):
+    ask = "if a child has {} apples and {} pears in a bag how many fruits are there in the bag"
+    assert leaks_of(spark, [ask.format(3, 5)], [ask.format(4, 4)]) == {(0, 0)}
+
+
 def test_transactions_are_assembled_from_scattered_records(spark):
     rows = [("r1", "response", [], b"a"), ("q1", "request", ["r1"], b""), ("m1", "metadata", ["q1"], b""),
             ("r2", "revisit", ["q2"], b""), ("q2", "request", [], b""), ("q3", "request", ["gone"], b"")]
