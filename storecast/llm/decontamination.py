@@ -77,14 +77,79 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .select("item", "item_words", F.col("at").alias("item_at"), "window"))
 
 
+def _aligned(asked: Column, asked_kind: Column, found: Column, found_kind: Column,
+             shift: Column) -> Column:
+    """The words that an item and a document have at the same place, with their kinds."""
+    start = F.greatest(F.lit(0), -shift)
+    count = F.least(F.size(asked) - start, F.size(found) - shift - start)
+    return F.arrays_zip(F.slice(asked, start + 1, count).alias("a"),
+                        F.slice(asked_kind, start + 1, count).alias("ak"),
+                        F.slice(found, start + shift + 1, count).alias("f"),
+                        F.slice(found_kind, start + shift + 1, count).alias("fk"))
+
+
+def _same(word: Column) -> Column:
+    return word["a"] == word["f"]
+
+
+def _is_slot(word: Column) -> Column:
+    return word["ak"].isin(NAME, NUMBER, UNIT)
+
+
+def _runs(words: Column, least: Column, least_same: Column) -> Column:
+    """Stretches of at least ``least`` aligned words that match, ``least_same`` unchanged."""
+    fits = lambda w: _same(w) | ((w["ak"] == w["fk"]) & _is_slot(w))
+    breaks = F.concat(F.array(F.lit(0)), F.filter(
+        F.sequence(F.lit(1), F.size(words)), lambda i: ~fits(F.element_at(words, i))),
+        F.array(F.size(words) + 1))
+    runs = _let(breaks, lambda b: F.zip_with(
+        F.slice(b, F.lit(1), F.size(b) - 1), F.slice(b, F.lit(2), F.size(b) - 1),
+        lambda before, after: F.slice(words, before + 1, after - before - 1)))
+    return F.filter(runs, lambda r: (F.size(r) >= least) & (F.size(F.filter(r, _same)) >= least_same))
+
+
+def _without_changed_ends(run: Column) -> Column:
+    """The run from its first to its last unchanged word.
+
+    Where a quote ends, any name that follows matches a name of the item by chance.
+    """
+    places = F.filter(F.sequence(F.lit(1), F.size(run)), lambda i: _same(F.element_at(run, i)))
+    return _let(places, lambda p: F.slice(
+        run, F.element_at(p, 1), F.element_at(p, -1) - F.element_at(p, 1) + 1))
+
+
+def _consistent(words: Column) -> Column:
+    """Whether every slot value of the item has one value in the document."""
+    slots = F.filter(words, _is_slot)
+    return _let(slots, lambda s: F.size(F.array_distinct(F.transform(
+        s, lambda w: F.struct(w["a"], w["f"])))) == F.size(F.array_distinct(F.transform(
+            s, lambda w: w["a"]))))
+
+
+def _leaks(words: Column, item_words: Column) -> Column:
+    """``matched_words`` and ``verbatim`` of every reading of the aligned words that is a leak.
+
+    All matching stretches are read as one text, and each by itself, as a document may quote an
+    item and then go on in its own way.
+    """
+    runs = _runs(words, F.least(F.lit(WINDOW), item_words), F.least(F.lit(LEAST_PLAIN), item_words))
+    readings = _let(runs, lambda whole: _let(
+        F.transform(whole, _without_changed_ends), lambda cut: F.concat(
+            F.array(F.flatten(whole), F.flatten(cut)), whole, cut)))
+    leaks = F.filter(readings, lambda r: (
+        F.size(r) >= F.least(F.lit(LEAST_WORDS), item_words)) & _consistent(r))
+    return F.transform(leaks, lambda r: F.struct(F.size(r).alias("matched_words"),
+                                                 F.forall(r, _same).alias("verbatim")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``id``, ``item``, ``matched_words`` and ``verbatim`` of every leaked item.
 
     A document leaks an item when at least LEAST_WORDS words in line, or the whole of a shorter
-    item, match as templates and the slots are consistent; ``verbatim`` says that no slot was
-    changed. Items under WINDOW words are too short to tell a leak from chance and never match.
-    Null and empty texts and empty tables match nothing; repeated rows are reported once.
+    item, match as templates and the slots among them are consistent; ``verbatim`` says that no
+    slot was changed. Items under WINDOW words are too short to tell a leak from chance and never
+    match. Null and empty texts and empty tables match nothing; repeated rows are reported once.
     """
     known = benchmark_windows(benchmark)
     if known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
@@ -93,30 +158,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 .groupBy(F.col(id_col).alias("id"), "item", "item_words",
                          (F.col("at") - F.col("item_at")).alias("shift"))
                 .agg((F.count_distinct("item_at") + WINDOW - 1).alias("matched_words"))
-                .filter(F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words"))))
+                .filter(F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words")))
+                .select("id", "item", "shift"))
 
     values = lambda text: F.split(_clean(text), " ")
     kinds = lambda text: F.split(_template(_clean(text)), " ")
     items = benchmark.select(F.col("item_id").alias("__item"), values(F.col("text")).alias("asked"),
-                             kinds(F.col("text")).alias("asked_kind")).dropDuplicates(["__item"])
-    lined_up = lined_up.join(items, F.col("item") == F.col("__item"))
+                             kinds(F.col("text")).alias("asked_kind")).distinct()
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
-    both = (lined_up.join(rows, F.col("id") == F.col("__id"))
-            .withColumn("found", values(F.col("__text"))).withColumn(
-                "found_kind", kinds(F.col("__text"))))
-    start = F.greatest(F.lit(0), -F.col("shift"))
-    count = F.least(F.size("asked") - start, F.size("found") - F.col("shift") - start)
-    part = lambda column, first: F.slice(column, first + 1, count)
-    slots = F.filter(F.arrays_zip(
-        part("asked", start).alias("a"), part("asked_kind", start).alias("ak"),
-        part("found", start + F.col("shift")).alias("f"),
-        part("found_kind", start + F.col("shift")).alias("fk")),
-        lambda s: (s["ak"] == s["fk"]) & s["ak"].isin(NAME, NUMBER, UNIT))
-    both = both.withColumn("slots", slots)
-    distinct = lambda take: F.size(F.array_distinct(F.transform("slots", take)))
-    pairs = distinct(lambda s: F.struct(s["a"], s["f"]))
-    return (both.filter(pairs == distinct(lambda s: s["a"]))
-            .withColumn("verbatim", F.forall("slots", lambda s: s["a"] == s["f"]))
+    both = (lined_up.join(items, F.col("item") == F.col("__item"))
+            .join(rows, F.col("id") == F.col("__id")))
+    words = _let(values(F.col("__text")), lambda found: _let(
+        kinds(F.col("__text")), lambda found_kind: _aligned(
+            F.col("asked"), F.col("asked_kind"), found, found_kind, F.col("shift"))))
+    leaks = _let(words, lambda w: _leaks(w, F.size("asked")))
+    return (both.select("id", "item", F.inline(leaks))
             .groupBy("id", "item").agg(F.max("matched_words").alias("matched_words"),
                                        F.bool_or("verbatim").alias("verbatim")))
 

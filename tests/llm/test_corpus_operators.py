@@ -190,6 +190,14 @@ def test_leak_whose_new_numbers_are_equal(spark):
     assert leaks_of(spark, [ask.format(3, 5)], [ask.format(4, 4)]) == {(0, 0)}
 
 
+def test_leak_that_goes_on_differently(spark):
+    quote = "The train leaves the old station at noon and arrives at the harbour before dark"
+    item = quote + " The driver then counts all of the tickets that were sold on board"
+    texts = [quote + " Anna waited there for a long time with two of her very best friends",
+             quote + " as he said. Anna driver then counts some of the cats"]
+    assert leaks_of(spark, [item], texts) == {(0, 0), (1, 0)}
+
+
 def test_transactions_are_assembled_from_scattered_records(spark):
     rows = [("r1", "response", [], b"a"), ("q1", "request", ["r1"], b""), ("m1", "metadata", ["q1"], b""),
             ("r2", "revisit", ["q2"], b""), ("q2", "request", [], b""), ("q3", "request", ["gone"], b"")]
