@@ -2,9 +2,10 @@
 
 A leaked question often comes back with other numbers, names or units. Texts are therefore
 turned into templates in which those are typed placeholders, and windows of template words are
-hash-joined with the benchmark's. Windows that match side by side line a document up with an
-item. The values in the slots then decide: the same value must always have been replaced by the
-same other value, as a question with new parameters does; otherwise only the phrasing is alike.
+hash-joined with the benchmark's. A window that matches lines a document up with an item, and the
+words that match there are counted. The values in the slots then decide: the same value must
+always have been replaced by the same other value, as a question with new parameters does;
+otherwise only the phrasing is alike.
 
 Everything is column expressions, so the whole search runs inside the query plan.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm.texts import documents
 
-WINDOW = 8          # words of a window; hashes are doubled three times to reach it
+WINDOW = 8          # words of a window
 LEAST_WORDS = 13    # words in line that count as a leak; a shorter item must match whole
 LEAST_PLAIN = 4     # words of a window that are no placeholders
 BROADCAST_ROWS = 1_000_000  # benchmark windows (about 40 bytes each) that are sent to all tasks
@@ -45,36 +46,58 @@ def _let(value: Column, then) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
-def _doubled(hashes: Column, reach: int) -> Column:
-    """Hashes of twice the words from the hashes of ``reach`` words at every position."""
-    left = F.size(hashes) - reach
-    return F.zip_with(F.slice(hashes, F.lit(1), left), F.slice(hashes, F.lit(1 + reach), left),
+def _paired(hashes: Column, step: int) -> Column:
+    """Hashes of every element with the one ``step`` places on."""
+    left = F.size(hashes) - step
+    return F.zip_with(F.slice(hashes, F.lit(1), left), F.slice(hashes, F.lit(1 + step), left),
                       lambda a, b: F.xxhash64(a, b))
 
 
-def _windows(template: Column) -> Column:
-    """Hashes of all windows of WINDOW words, in order; null where there are fewer words."""
-    words = F.transform(F.split(template, " "), lambda w: F.xxhash64(w))
-    return _let(words, lambda h1: F.when(F.size(h1) >= WINDOW, _let(
-        _doubled(h1, 1), lambda h2: _let(_doubled(h2, 2), lambda h4: _doubled(h4, 4)))))
+def _windows(text: Column, length: int = WINDOW) -> Column:
+    """Hashes of all windows of ``length`` words, in order; null where there are fewer words."""
+    def widened(hashes: Column, reach: int) -> Column:
+        if reach == length:
+            return hashes
+        step = min(reach, length - reach)
+        return _let(_paired(hashes, step), lambda h: widened(h, reach + step))
 
+    words = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
+    return _let(words, lambda h: F.when(F.size(h) >= length, widened(h, 1)))
 
-def template_windows(texts: DataFrame, text_col: str, *others: str) -> DataFrame:
-    """Columns ``others`` with ``at`` (from 0) and ``window`` for every window of every text."""
-    windows = _windows(_template(_clean(F.col(text_col))))
-    return texts.select(*others, F.posexplode(windows).alias("at", "window"))
+
+def text_windows(texts: DataFrame, text_col: str, id_col: str, exact: list[int]) -> DataFrame:
+    """``id``, ``at`` (from 0) and ``window`` for every template window of every text.
+
+    Verbatim windows of each length in ``exact`` are added.
+    """
+    windows = _let(_clean(F.col(text_col)), lambda clean: F.array(
+        _windows(_template(clean)), *[_windows(clean, n) for n in exact]))
+    return (texts.select(F.col(id_col).alias("id"), F.explode(windows).alias("windows"))
+            .select("id", F.posexplode("windows").alias("at", "window")))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``item``, ``item_at``, ``window`` and the item's ``item_words``, without generic windows."""
-    items = benchmark.select(F.col("item_id").alias("item"), F.col("text").alias("item_text"))
-    words = F.split(_template(_clean(F.col("item_text"))), " ")
-    items = items.withColumn("item_words", F.size(words)).withColumn("__words", words)
-    plain = F.filter(F.slice("__words", F.col("at") + 1, WINDOW),
-                     lambda w: ~w.isin(NAME, NUMBER, UNIT))
-    return (template_windows(items, "item_text", "item", "item_words", "__words")
-            .filter(F.size(plain) >= LEAST_PLAIN)
-            .select("item", "item_words", F.col("at").alias("item_at"), "window"))
+    """``item``, ``item_at``, ``window`` and ``exact``, the length of a verbatim window or 0.
+
+    Windows with few plain words are too common as templates, so they are looked for verbatim,
+    and so is the whole of an item under WINDOW words.
+    """
+    clean = _clean(F.col("text"))
+    items = benchmark.select(F.col("item_id").alias("item"), clean.alias("clean"),
+                             F.split(_template(clean), " ").alias("kinds")).filter("clean != ''")
+    size = F.size("kinds")
+    verbatim = F.coalesce(_windows(F.col("clean")), *[
+        F.when(size == n, _windows(F.col("clean"), n)) for n in range(1, WINDOW)])
+    templates = F.coalesce(_windows(_template(F.col("clean"))), verbatim)
+    plain = F.size(F.filter(F.slice("kinds", F.col("item_at") + 1, WINDOW),
+                            lambda w: ~w.isin(NAME, NUMBER, UNIT)))
+    as_template = (size >= WINDOW) & (plain >= LEAST_PLAIN)
+    return (items.select("item", "kinds", F.posexplode(F.arrays_zip(
+                templates.alias("template"), verbatim.alias("verbatim"))).alias("item_at", "w"))
+            .select("item", "item_at",
+                    F.when(as_template, F.col("w.template")).otherwise(F.col("w.verbatim"))
+                    .alias("window"),
+                    F.when(as_template, 0).otherwise(F.least(size, F.lit(WINDOW))).alias("exact")))
 
 
 def _aligned(asked: Column, asked_kind: Column, found: Column, found_kind: Column,
@@ -148,18 +171,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     A document leaks an item when at least LEAST_WORDS words in line, or the whole of a shorter
     item, match as templates and the slots among them are consistent; ``verbatim`` says that no
-    slot was changed. Items under WINDOW words are too short to tell a leak from chance and never
-    match. Null and empty texts and empty tables match nothing; repeated rows are reported once.
+    slot was changed. Items under WINDOW words are too short to tell a changed copy from chance and
+    only match verbatim. Null and empty texts and empty tables match nothing; repeated rows are
+    reported once.
     """
     known = benchmark_windows(benchmark)
-    if known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    lengths = {r["exact"]: r["count"] for r in known.groupBy("exact").count().collect()}
+    if sum(lengths.values()) <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    lined_up = (template_windows(docs, text_col, id_col).join(known, "window")
-                .groupBy(F.col(id_col).alias("id"), "item", "item_words",
-                         (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg((F.count_distinct("item_at") + WINDOW - 1).alias("matched_words"))
-                .filter(F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words")))
-                .select("id", "item", "shift"))
+    lined_up = (text_windows(docs, text_col, id_col, sorted(lengths.keys() - {0}))
+                .join(known, "window")
+                .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     values = lambda text: F.split(_clean(text), " ")
     kinds = lambda text: F.split(_template(_clean(text)), " ")

@@ -198,6 +198,12 @@ def test_leak_that_goes_on_differently(spark):
     assert leaks_of(spark, [item], texts) == {(0, 0), (1, 0)}
 
 
+def test_leaks_of_short_items_and_of_items_full_of_numbers(spark):
+    items = ["what is 3 plus 4", "add 1 2 3 4 5 6 7 8 9 now", "one of 12 34 56 78 90 is the even prime"]
+    texts = [f"some say {item} and so on" for item in items] + ["what is 3 plus 5", "is 3 plus 4"]
+    assert leaks_of(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_transactions_are_assembled_from_scattered_records(spark):
     rows = [("r1", "response", [], b"a"), ("q1", "request", ["r1"], b""), ("m1", "metadata", ["q1"], b""),
             ("r2", "revisit", ["q2"], b""), ("q2", "request", [], b""), ("q3", "request", ["gone"], b"")]
