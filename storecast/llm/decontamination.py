@@ -34,11 +34,24 @@ def _clean(text: Column) -> Column:
     return F.trim(F.regexp_replace(letters, r"\s+", " "))
 
 
-def _template(clean: Column) -> Column:
-    """The same number of words with typed placeholders, in lower case."""
+def _fold(text: Column) -> Column:
+    """Lower case, the same for every letter case of a text (ß becomes SS in capitals)."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
+def _marked(clean: Column) -> Column:
+    """The same number of words with placeholders for numbers and units."""
     numbers = F.regexp_replace(clean, r"(?<![^ ])[^ \p{N}]*+\p{N}[^ ]*+", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER} )(?:{UNITS})(?= |$)", UNIT)
-    return F.lower(F.regexp_replace(units, r"(?<![^ ])\p{Lu}[^ ]*+", NAME))
+    return F.regexp_replace(numbers, rf"(?i)(?<={NUMBER} )(?:{UNITS})(?= |$)", UNIT)
+
+
+def _named(marked: Column) -> Column:
+    """The same number of words with placeholders for names too."""
+    return F.regexp_replace(marked, r"(?<![^ ])\p{Lu}[^ ]*+", NAME)
+
+
+def _words(text: Column) -> Column:
+    return F.split(_fold(text), " ")
 
 
 def _let(value: Column, then) -> Column:
@@ -53,7 +66,7 @@ def _paired(hashes: Column, step: int) -> Column:
                       lambda a, b: F.xxhash64(a, b))
 
 
-def _windows(text: Column, length: int = WINDOW) -> Column:
+def _windows(words: Column, length: int = WINDOW) -> Column:
     """Hashes of all windows of ``length`` words, in order; null where there are fewer words."""
     def widened(hashes: Column, reach: int) -> Column:
         if reach == length:
@@ -61,17 +74,20 @@ def _windows(text: Column, length: int = WINDOW) -> Column:
         step = min(reach, length - reach)
         return _let(_paired(hashes, step), lambda h: widened(h, reach + step))
 
-    words = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
-    return _let(words, lambda h: F.when(F.size(h) >= length, widened(h, 1)))
+    return _let(F.transform(words, lambda w: F.xxhash64(w)),
+                lambda h: F.when(F.size(h) >= length, widened(h, 1)))
 
 
 def text_windows(texts: DataFrame, text_col: str, id_col: str, exact: list[int]) -> DataFrame:
     """``id``, ``at`` (from 0) and ``window`` for every template window of every text.
 
-    Verbatim windows of each length in ``exact`` are added.
+    Templates are taken with names as placeholders and with names as words, since letter case
+    tells names and a copy may have lost it. Verbatim windows of each length in ``exact`` are
+    added.
     """
-    windows = _let(_clean(F.col(text_col)), lambda clean: F.array(
-        _windows(_template(clean)), *[_windows(clean, n) for n in exact]))
+    windows = _let(_clean(F.col(text_col)), lambda clean: _let(_marked(clean), lambda marked: F.array(
+        _windows(_words(_named(marked))), _windows(_words(marked)),
+        *[_windows(_words(clean), n) for n in exact])))
     return (texts.select(F.col(id_col).alias("id"), F.explode(windows).alias("windows"))
             .select("id", F.posexplode("windows").alias("at", "window")))
 
@@ -83,21 +99,23 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     and so is the whole of an item under WINDOW words.
     """
     clean = _clean(F.col("text"))
-    items = benchmark.select(F.col("item_id").alias("item"), clean.alias("clean"),
-                             F.split(_template(clean), " ").alias("kinds")).filter("clean != ''")
-    size = F.size("kinds")
-    verbatim = F.coalesce(_windows(F.col("clean")), *[
-        F.when(size == n, _windows(F.col("clean"), n)) for n in range(1, WINDOW)])
-    templates = F.coalesce(_windows(_template(F.col("clean"))), verbatim)
-    plain = F.size(F.filter(F.slice("kinds", F.col("item_at") + 1, WINDOW),
-                            lambda w: ~w.isin(NAME, NUMBER, UNIT)))
-    as_template = (size >= WINDOW) & (plain >= LEAST_PLAIN)
-    return (items.select("item", "kinds", F.posexplode(F.arrays_zip(
-                templates.alias("template"), verbatim.alias("verbatim"))).alias("item_at", "w"))
-            .select("item", "item_at",
-                    F.when(as_template, F.col("w.template")).otherwise(F.col("w.verbatim"))
-                    .alias("window"),
-                    F.when(as_template, 0).otherwise(F.least(size, F.lit(WINDOW))).alias("exact")))
+    items = benchmark.select(
+        F.col("item_id").alias("item"), _words(clean).alias("said"),
+        _words(_marked(clean)).alias("marked"), _words(_named(_marked(clean))).alias("named"),
+    ).filter(clean != "")
+    verbatim = F.coalesce(*[_windows(F.col("said"), n) for n in range(WINDOW, 0, -1)])
+    windows = F.arrays_zip(verbatim.alias("said"),
+                           F.coalesce(_windows(F.col("marked")), F.array()).alias("marked"),
+                           F.coalesce(_windows(F.col("named")), F.array()).alias("named"))
+    telling = lambda words: F.col(f"w.{words}").isNotNull() & (F.size(F.filter(
+        F.slice(words, F.col("item_at") + 1, WINDOW),
+        lambda w: ~w.isin(NAME, NUMBER, UNIT))) >= LEAST_PLAIN)
+    seed = lambda words, exact: F.struct(F.col(f"w.{words}").alias("window"), exact.alias("exact"))
+    seeds = F.array(F.when(telling("named"), seed("named", F.lit(0))),
+                    F.when(telling("marked"), seed("marked", F.lit(0)))
+                    .otherwise(seed("said", F.least(F.size("said"), F.lit(WINDOW)))))
+    return (items.select("*", F.posexplode(windows).alias("item_at", "w"))
+            .select("item", "item_at", F.inline(F.array_distinct(F.array_compact(seeds)))))
 
 
 def _aligned(asked: Column, asked_kind: Column, found: Column, found_kind: Column,
@@ -170,8 +188,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``id``, ``item``, ``matched_words`` and ``verbatim`` of every leaked item.
 
     A document leaks an item when at least LEAST_WORDS words in line, or the whole of a shorter
-    item, match as templates and the slots among them are consistent; ``verbatim`` says that no
-    slot was changed. Items under WINDOW words are too short to tell a changed copy from chance and
+    item, match as templates and the slots among them are consistent, in any letter case;
+    ``verbatim`` says that no slot was changed. Items under WINDOW words are too short to tell a changed copy from chance and
     only match verbatim. Null and empty texts and empty tables match nothing; repeated rows are
     reported once.
     """
@@ -183,8 +201,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 .join(known, "window")
                 .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
-    values = lambda text: F.split(_clean(text), " ")
-    kinds = lambda text: F.split(_template(_clean(text)), " ")
+    values = lambda text: _words(_clean(text))
+    kinds = lambda text: _words(_named(_marked(_clean(text))))
     items = benchmark.select(F.col("item_id").alias("__item"), values(F.col("text")).alias("asked"),
                              kinds(F.col("text")).alias("asked_kind")).distinct()
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))

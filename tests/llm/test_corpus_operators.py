@@ -204,6 +204,12 @@ def test_leaks_of_short_items_and_of_items_full_of_numbers(spark):
     assert leaks_of(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_leaks_in_any_letter_case(spark):
+    item = "Anna and Ben walk along the Große Straße with Carla until they meet David at the old mill"
+    texts = [item.upper(), item.lower(), item.swapcase(), prose(30).upper()]
+    assert leaks_of(spark, [item], texts) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_transactions_are_assembled_from_scattered_records(spark):
     rows = [("r1", "response", [], b"a"), ("q1", "request", ["r1"], b""), ("m1", "metadata", ["q1"], b""),
             ("r2", "revisit", ["q2"], b""), ("q2", "request", [], b""), ("q3", "request", ["gone"], b"")]
