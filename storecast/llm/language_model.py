@@ -8,7 +8,7 @@ exactly.
 
 Frequent words have vectors of their own. Other words are predicted in two steps: first their
 class, which their last letters decide, then the word within its class by its smoothed corpus
-count. Each class keeps the weight of one more word for those never seen, so the probabilities
+count. The number of vectors and classes grows with the vocabulary. Each class keeps the weight of one more word for those never seen, so the probabilities
 of all known words and the unseen word of each class add up to 1.
 
 Every training text is counted and learned from. Tasks train copies of the model on their own
@@ -38,6 +38,7 @@ END = b""           # no word is empty, so this stands for the end of a text
 BLOCK = 1024        # tokens per matrix product, so that its scores stay in the cache
 STEP = 4096         # tokens per training step
 FREQUENT = 100_000  # words whose counts every task holds
+FINEST = 1 << 30    # classes while words are counted; any smaller power of two merges them
 
 
 @dataclass
@@ -318,14 +319,24 @@ def held_out(id_col: str = "doc_id") -> Column:
     return fold(id_col, 7) == 2
 
 
-def document_log_probabilities(spark: SparkSession, root: str, own: int = 192,
-                               classes: int = 64) -> DataFrame:
+def model_size(words: int) -> tuple[int, int]:
+    """Words with vectors of their own and classes (a power of two) for so many distinct words.
+
+    Both grow with the root of the vocabulary, and so does the work for each token.
+    """
+    root = math.isqrt(words)
+    return max(192, root), max(64, 1 << max(root.bit_length() - 2, 0))
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under the model and under the unigram base."""
     docs = documents(spark, root).select("doc_id", "text")
     learned = docs.filter(~held_out())
     path = scratch_path(spark, "word-counts")
-    count_words(learned, "text", classes).write.parquet(path)
+    count_words(learned, "text", FINEST).write.parquet(path)
     counts = spark.read.parquet(path)
+    own, classes = model_size(counts.count())
+    counts = counts.withColumn("class", F.col("class") % classes)
     vocabulary = gather_vocabulary(counts, own, classes)
     shared = spark.sparkContext.broadcast(vocabulary)
     scores = score_texts(docs, counts, shared, train(learned, "text", shared))

@@ -149,6 +149,15 @@ def test_language_model_is_normalised_and_beats_its_base(spark):
     assert set(scores[scores["doc_id"] >= 4000]["n_tokens"]) == {1}
 
 
+def test_language_model_grows_with_the_vocabulary():
+    sizes = [language_model.model_size(n) for n in (0, 1000, 400_000, 40_000_000)]
+    assert sizes[0] == sizes[1] and sizes[1] < sizes[2] < sizes[3]
+    assert all(small[1] < large[1] for small, large in zip(sizes[1:], sizes[2:]))
+    for word in (w.encode() for w in WORDS):
+        fine = language_model.word_class(word, language_model.FINEST)
+        assert all(fine % n == language_model.word_class(word, n) for _, n in sizes)
+
+
 def test_classifiers_learn_planted_signs(spark, empty):
     rows = [(i, prose(30) + (" zzinsult" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     rows += [(400, None, None), (401, "", 0)]
