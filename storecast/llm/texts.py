@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from storecast.session import scratch_path
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents table under ``root``; a missing path fails the job."""
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """crc32 of the id written as text, modulo ``folds``: a split that any reader can repeat."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
