@@ -13,6 +13,7 @@ for training are written.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -156,24 +157,28 @@ def tokenizer_definition(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
+                 hash_col: str | None = None) -> DataFrame:
     """``docs`` with the texts replaced by ``tokens``, their packed token ids.
 
-    Null and empty texts give no tokens. A column named tokens is replaced.
+    ``hash_col`` adds a column with the SHA-256 of the text that the tokens decode to. Null and
+    empty texts give no tokens. Columns named like the added ones are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(definition)
-    others = [f for f in docs.schema.fields if f.name not in (text_col, "tokens")]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others]
-                       + ["tokens binary"])
+    added = {"tokens": "binary"} | ({hash_col: "string"} if hash_col else {})
+    others = [f for f in docs.schema.fields if f.name not in (text_col, *added)]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in (
+        *((f.name, f.dataType.simpleString()) for f in others), *added.items()))
 
     def make():
         bpe = Bpe(shared.value)
 
         def step(batch: pa.RecordBatch):
-            texts = batch.column(text_col).to_pylist()
-            return {f.name: batch.column(f.name) for f in others} | {
-                "tokens": [bpe.encode(t) if t else b"" for t in texts]}
+            tokens = [bpe.encode(t) if t else b"" for t in batch.column(text_col).to_pylist()]
+            return {f.name: batch.column(f.name) for f in others} | {"tokens": tokens} | (
+                {hash_col: [hashlib.sha256(bpe.decode(t).encode()).hexdigest() for t in tokens]}
+                if hash_col else {})
         return step
 
     return map_batches(docs.select(*[F.col(f"`{f.name}`") for f in others], text_col),

@@ -230,13 +230,13 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id",
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    docs = docs.filter(F.col(id_col).isNotNull())
+    docs = docs.select(id_col, text_col).filter(F.col(id_col).isNotNull())
     sets = stored(shingle_sets(docs, id_col, text_col, whole=False), "first-shingles")
     same = ["n", "s1", "s2"]
     classes = stored(sets.filter("n > 0").groupBy(*same).agg(
         F.min_by(F.struct("id", "shingles"), "id").alias("of")).select(*same, "of.*"), "classes")
-    active = stored(with_partners(classes), "active")
-    whole = shingle_sets(docs.join(active, F.col(id_col) == F.col("id"), "left_semi"),
+    active = stored(with_partners(classes).withColumnRenamed("id", "__active"), "active")
+    whole = shingle_sets(docs.join(active, F.col(id_col) == F.col("__active"), "left_semi"),
                          id_col, text_col, whole=True)
     keys = stored(cluster_keys(whole.dropDuplicates(["id"])), "cluster-keys")
     linked = components(search_clusters(keys))

@@ -122,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
               .select(id_col, F.col(label_col).cast("int").alias("y"))
               .orderBy(F.xxhash64(F.col(id_col).cast("string")), id_col).limit(max_labelled))
     # The bound on the labels is also the bound on what is broadcast.
-    sample = (docs.join(F.broadcast(chosen), id_col)
+    sample = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
               .select("y", F.coalesce(F.col(text_col), F.lit("")).alias("t")))
 
     def make():
