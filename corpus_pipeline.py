@@ -1,8 +1,12 @@
 """Training-data pipeline over the documents table.
 
 Poor texts go, then exact copies, near duplicates and documents that hold benchmark items; what
-stays is turned into token ids. Every stage reads what its predecessor wrote, so a run that is
-interrupted loses one stage at most.
+stays is turned into token ids. Every stage reads what its predecessor wrote. With a folder of
+its own, a run that was interrupted goes on after the last stage that finished.
+
+Null texts count as empty; the quality stage drops them like other texts without content. Rows
+without a doc_id stay unless they are copies. Of equal scores, texts or ids, the stages' own
+modules say which row stays. Further columns are passed on, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 from storecast.llm import bpe, decontamination, exact_dedup, ngram_join, quality
 from storecast.llm.texts import documents
 from storecast.session import scratch_path
+from storecast.sources.snapshots import (latest_snapshot_path, read_latest, remove_snapshot,
+                                         write_snapshot)
 
 KEEP_FROM = 0.3  # least quality score
 
@@ -49,10 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids instead of the text, with the hash of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = bpe.tokenizer_definition(spark, path)
-    decoded = bpe.decode_tokens(spark.sparkContext.broadcast(definition), "tokens")
-    return bpe.encode_texts(docs, definition).withColumn(
-        "decoded_sha256", F.sha2(decoded.cast("binary"), 256))
+    return bpe.encode_texts(docs, bpe.tokenizer_definition(spark, path),
+                            hash_col="decoded_sha256")
 
 
 STAGES = [
@@ -64,11 +68,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under ``root``; returns the last stage's table."""
-    docs = documents(spark, root)
-    for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, root).write.parquet(path)
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents under ``root``; returns the last stage's table.
+
+    ``folder`` holds the stages' tables, by default a new one among the scratch folders. A table
+    written by this run goes once its successor is complete.
+    """
+    folder = folder or scratch_path(spark, "corpus-pipeline")
+    tables = [f"{folder}/{name.replace(' ', '-')}" for name, _ in STAGES]
+    finished = [i for i, table in enumerate(tables) if latest_snapshot_path(spark, table)]
+    first = finished[-1] + 1 if finished else 0
+    docs, written = read_latest(spark, tables[first - 1]) if first else documents(spark, root), None
+    for table, (_, stage) in zip(tables[first:], STAGES[first:]):
+        path = write_snapshot(stage(spark, docs, root), table)
         docs = spark.read.parquet(path)
+        if written:
+            remove_snapshot(spark, written)
+        written = path
     return docs

@@ -20,10 +20,11 @@ HOLIDAYS = ((1, 1), (4, 30), (5, 1), (9, 2), (12, 24), (12, 25), (12, 31))
 WOMEN_DAYS = ((2, 14), (3, 8), (10, 20))
 # The two largest online sale days, as (month, day): 11.11 and 12.12.
 BIG_SALE_DAYS = ((11, 11), (12, 12))
-# Lead-time groups of a delivery wait: upper bound in days (inclusive) and label;
+# Lead-time groups of a delivery wait: upper bound in days (inclusive) and the label that the
+# dashboards show ("Ngày" means days, "Quá tải" overloaded);
 # waits above the last bound get LATE_GROUP.
-LEAD_TIME_GROUPS = ((2, "1-2 days"), (4, "3-4 days"), (7, "5-7 days (overloaded)"))
-LATE_GROUP = "> 7 days"
+LEAD_TIME_GROUPS = ((2, "1-2 Ngày"), (4, "3-4 Ngày"), (7, "5-7 Ngày (Quá tải)"))
+LATE_GROUP = "> 7 Ngày"
 # A delivery is late when its wait exceeds this many days.
 LATE_AFTER_DAYS = 6
 

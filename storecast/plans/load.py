@@ -3,8 +3,8 @@
 Every table is read with its declared schema (a type change fails the scan).
 Rows in which a column that must be filled is null are quarantined with their
 reasons. Rows with a value out of its domain stay, since the reports count them,
-and say so in ``issue``. Copies of a row collapse to one, but for returns and
-reviews, whose repeats the reports count: these are marked in ``repeated``.
+and say so in ``issue``. Copies of a row collapse to one, but for returns,
+reviews, stock and traffic, whose repeats the reports count: these are marked in ``repeated``.
 
 The clean tables keep the raw tables' names and columns, so every report and
 forecast also runs on the clean folder.
@@ -21,7 +21,7 @@ from storecast.sources import (IDENTITY_COLUMNS, REQUIRED_COLUMNS, TABLES, read_
                                write_table)
 
 # Tables whose repeated rows count in the reports.
-REPEATS_COUNT = ("order_returns", "product_reviews")
+REPEATS_COUNT = ("order_returns", "product_reviews", "stock_snapshots", "site_traffic")
 
 
 def _domain_rules() -> dict[str, list[tuple[str, Column]]]:

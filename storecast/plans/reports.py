@@ -135,9 +135,9 @@ def shipment_wait_days(spark: SparkSession, root: str) -> DataFrame:
                         lead_time_group("wait_days").alias("lead_time_group"))
 
 
-LEAD_GROUP_SQL = """CASE WHEN wait_days IS NULL THEN NULL WHEN wait_days <= 2 THEN '1-2 days'
-  WHEN wait_days <= 4 THEN '3-4 days' WHEN wait_days <= 7 THEN '5-7 days (overloaded)'
-  ELSE '> 7 days' END"""
+LEAD_GROUP_SQL = """CASE WHEN wait_days IS NULL THEN NULL WHEN wait_days <= 2 THEN '1-2 Ngày'
+  WHEN wait_days <= 4 THEN '3-4 Ngày' WHEN wait_days <= 7 THEN '5-7 Ngày (Quá tải)'
+  ELSE '> 7 Ngày' END"""
 
 SHIPMENT_WAIT_DAYS_SQL = _with(f"""
 SELECT order_id, order_date, delivery_date, wait_days, {LEAD_GROUP_SQL} AS lead_time_group

@@ -33,6 +33,12 @@ def snapshot_numbers(spark: SparkSession, root: str) -> list[int]:
     return sorted(numbers)
 
 
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Remove a snapshot that the caller has written itself and no longer needs."""
+    fs, folder, _ = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
     numbers = snapshot_numbers(spark, root)
     return f"{root.rstrip('/')}/v={numbers[-1]}" if numbers else None
