@@ -49,8 +49,13 @@ def training_frame(df: DataFrame, features: Sequence[str], label: str, keys: Seq
                    date: str, partitions: int | None = None) -> DataFrame:
     """Assemble ``features`` into a vector next to the label, deterministically laid out."""
     n = partitions or max(4, -(-df.count() // PARTITION_ROWS))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-    return assembled.repartition(n, *keys, date).sortWithinPartitions(*keys, date)
+    return feature_vectors(df, features).repartition(n, *keys, date).sortWithinPartitions(
+        *keys, date)
+
+
+def feature_vectors(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with its ``features`` assembled into a vector."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
 def _task_memory_mb(spark: SparkSession) -> float:

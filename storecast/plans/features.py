@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +49,9 @@ ROLLING_REVENUE_STATS_SQL = f"""WITH {HISTORY_CTE}
 SELECT store_id, sale_date, {ROLL_SQL} FROM hist"""
 
 
-def lag_features_of(hist: DataFrame) -> DataFrame:
+def lag_features_of(hist: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Training rows of the lag forest from a cleaned history."""
-    feats = FT.lag_feature_frame(hist.select("store_id", DATE, "revenue", "cogs"), KEYS, DATE)
+    feats = FT.lag_feature_frame(hist.select(*keys, DATE, "revenue", "cogs"), keys, DATE)
     return FT.drop_incomplete(feats, [*FT.LAG_FEATURES, "revenue", "cogs"])
 
 
@@ -71,11 +73,22 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL"""
 
 
-def traffic_features_of(hist: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Training rows of the boosted model from a cleaned history and raw traffic."""
-    imputed = imputed_of(hist.select("store_id", DATE, "revenue", "cogs"), daily_sums(traffic))
-    feats = FT.traffic_feature_frame(imputed, KEYS, DATE)
-    return FT.drop_incomplete(feats, [*FT.TRAFFIC_FEATURES, "revenue", "cogs"])
+def boosted_features(traffic: DataFrame | None) -> tuple[str, ...]:
+    """Features of the boosted model: 21 with the stores' traffic, 15 without."""
+    return FT.NO_TRAFFIC_FEATURES if traffic is None else FT.TRAFFIC_FEATURES
+
+
+def _boosted_frame(series: DataFrame, traffic: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if traffic is not None:
+        series = imputed_of(series, daily_sums(traffic))
+    return FT.traffic_feature_frame(series, keys, DATE, with_traffic=traffic is not None)
+
+
+def traffic_features_of(hist: DataFrame, traffic: DataFrame | None,
+                        keys: Sequence[str] = KEYS) -> DataFrame:
+    """Training rows of the boosted model from a cleaned history and raw traffic, if any."""
+    feats = _boosted_frame(hist.select(*keys, DATE, "revenue", "cogs"), traffic, keys)
+    return FT.drop_incomplete(feats, [*boosted_features(traffic), "revenue", "cogs"])
 
 
 def traffic_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -105,32 +118,38 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL"""
 
 
-def scoring_series(hist: DataFrame) -> DataFrame:
-    """History followed by the horizon days, whose revenue is the seasonal forecast
-    (a placeholder, never an actual). ``is_horizon`` marks the appended days."""
-    fc = SZ.seasonal_forecast(hist, KEYS)
-    past = hist.select("store_id", DATE, "revenue", "cogs", F.lit(False).alias("is_horizon"))
-    future = fc.select("store_id", F.col("date").alias(DATE), "revenue",
+def scoring_series(hist: DataFrame, horizon: DataFrame | None = None,
+                   keys: Sequence[str] = KEYS) -> DataFrame:
+    """History followed by the horizon days, marked ``is_horizon``.
+
+    ``horizon`` holds keys, date and a placeholder for the unknown revenue, never an actual; by
+    default it is the seasonal forecast of the standard horizon.
+    """
+    fc = SZ.seasonal_forecast(hist, keys) if horizon is None else horizon
+    past = hist.select(*keys, DATE, "revenue", "cogs", F.lit(False).alias("is_horizon"))
+    future = fc.select(*keys, F.col("date").alias(DATE), "revenue",
                        F.lit(None).cast("double").alias("cogs"), F.lit(True).alias("is_horizon"))
     return past.unionByName(future)
 
 
-def horizon_traffic_features(hist: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Scoring rows of the boosted model for every store and horizon date."""
-    series = scoring_series(hist)
-    imputed = imputed_of(series, daily_sums(traffic))
-    feats = FT.traffic_feature_frame(imputed, KEYS, DATE)
-    filled = FT.fill_scoring_features(feats, FT.TRAFFIC_FEATURES, KEYS, DATE)
-    return filled.where("is_horizon").select("store_id", F.col(DATE).alias("date"),
-                                             *FT.TRAFFIC_FEATURES)
+def _horizon_part(feats: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    filled = FT.fill_scoring_features(feats, names, keys, DATE)
+    return filled.where("is_horizon").select(*keys, F.col(DATE).alias("date"), *names)
+
+
+def horizon_traffic_features(hist: DataFrame, traffic: DataFrame | None,
+                             horizon: DataFrame | None = None,
+                             keys: Sequence[str] = KEYS) -> DataFrame:
+    """Scoring rows of the boosted model for every series and horizon date."""
+    feats = _boosted_frame(scoring_series(hist, horizon, keys), traffic, keys)
+    return _horizon_part(feats, boosted_features(traffic), keys)
 
 
-def horizon_lag_features(hist: DataFrame) -> DataFrame:
-    """Scoring rows of the lag forest for every store and horizon date."""
-    feats = FT.lag_feature_frame(scoring_series(hist), KEYS, DATE)
-    filled = FT.fill_scoring_features(feats, FT.LAG_FEATURES, KEYS, DATE)
-    return filled.where("is_horizon").select("store_id", F.col(DATE).alias("date"),
-                                             *FT.LAG_FEATURES)
+def horizon_lag_features(hist: DataFrame, horizon: DataFrame | None = None,
+                         keys: Sequence[str] = KEYS) -> DataFrame:
+    """Scoring rows of the lag forest for every series and horizon date."""
+    feats = FT.lag_feature_frame(scoring_series(hist, horizon, keys), keys, DATE)
+    return _horizon_part(feats, FT.LAG_FEATURES, keys)
 
 
 def horizon_feature_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,9 @@
-"""Learned forecasts: calendar forest, lag forest and boosted trees.
+"""Learned forecasts of the stores: calendar forest, lag forest and boosted trees.
 
-Each learned forecast is one pooled MLlib model over all stores' rows. Folds of
-the time-ordered cross-validation are date ranges, so a fold's train and valid
-sets are range filters on the cached feature table, and the five folds' fits are
-submitted concurrently. Fits are made when first asked for and kept per session,
-so that queries on errors, importances, attributions and forecasts share them. They
-belong to the input files as they were: when these change, the old fits are
-released and made anew.
+Each is one pooled MLlib model over all stores' rows. Fits are made when first asked for and
+kept per session, so that queries on errors, importances, attributions and forecasts share them.
+They belong to the input files as they were: when these change, the old fits are released and
+made anew.
 
 The boosting budget can be set per session with the Spark conf keys
 ``spark.storecast.boost.maxRounds`` and ``spark.storecast.boost.patience``; both default to
@@ -17,35 +14,24 @@ from __future__ import annotations
 
 import logging
 import threading
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.expressions import round_money
-from storecast.operators import features as FT
 from storecast.operators import models as MD
-from storecast.operators import series as S
-from storecast.operators import trees as TT
 from storecast.operators.seasonal import horizon_rows
-from storecast.plans.features import (folds_of, horizon_lag_features, horizon_traffic_features,
-                                      lag_features_of, traffic_features_of)
 from storecast.plans.history import KEYS, history
+from storecast.plans.runs import BoostedRun, ForestRun, calendar_forecast, fit_calendar_forest
 from storecast.plans.seasonal import HORIZON_DAYS, forecast_checks_of
 from storecast.session import checkpoint_root
-from storecast.sources import Tables, table_path, write_forecast
+from storecast.sources import Tables, table_path, write_forecast, write_table
+from storecast.sources.releases import publish
 from storecast.sources.tables import stored_files
 
 log = logging.getLogger(__name__)
-DATE = "sale_date"
-FOLDS = 5
-# Forest attributions explain this many of the first training rows.
-SHAP_ROWS = 200
-TOP_IMPORTANCE = 10
-TOP_GAIN = 15
-BOOSTED_COGS_CAP = 0.9
 
 _RUNS: dict = {}  # by application, stage and folder: the input's files and what was made of them
 _LOCKS: dict = {}
@@ -59,7 +45,7 @@ def boost_budget(spark: SparkSession) -> tuple[int, int]:
     return rounds, patience
 
 
-def _cached(spark: SparkSession, name: str, root: str, build, *extra):
+def cached_run(spark: SparkSession, name: str, root: str, build, *extra):
     # MLlib checkpoints node ids and boosting residuals every 10 iterations into the
     # shared folder, so long fits keep a short lineage.
     checkpoint_root(spark)
@@ -89,45 +75,9 @@ def release_runs() -> None:
         _release(_RUNS.popitem()[1][1])
 
 
-def fold_bounds(dates: DataFrame, k: int = FOLDS) -> pd.DataFrame:
-    """Per fold: first and last valid date (a handful of rows on the driver)."""
-    folds = folds_of(dates, k, DATE)
-    bounds = folds.where(F.col("role") == "valid").groupBy("fold").agg(
-        F.min("date").alias("valid_start"), F.max("date").alias("valid_end"))
-    return bounds.orderBy("fold").toPandas()
-
-
-def _split(table: DataFrame, row) -> tuple[DataFrame, DataFrame]:
-    train = table.where(F.col(DATE) < F.lit(row.valid_start))
-    valid = table.where(F.col(DATE).between(F.lit(row.valid_start), F.lit(row.valid_end)))
-    return train, valid
-
-
-def _cv_summary(pred: DataFrame, bounds: pd.DataFrame, table: DataFrame, extra=()) -> DataFrame:
-    """Per fold rows and errors, plus a null-fold row holding the unweighted means."""
-    spark = pred.sparkSession
-    per_fold = MD.metrics(pred, ["fold"], "revenue", "prediction")
-    counts = []
-    for row in bounds.itertuples():
-        counts.append((int(row.fold), row.valid_start, row.valid_end))
-    meta = spark.createDataFrame(counts, "fold INT, valid_start DATE, valid_end DATE")
-    train_rows = [table.where(F.col(DATE) < F.lit(r.valid_start)).select(
-        F.lit(int(r.fold)).alias("fold"), F.count(F.lit(1)).alias("train_rows"))
-        for r in bounds.itertuples()]
-    tr = train_rows[0]
-    for t in train_rows[1:]:
-        tr = tr.unionByName(t)
-    out = meta.join(tr, "fold").join(per_fold, "fold").withColumnRenamed("rows", "valid_rows")
-    return out.select("fold", "train_rows", "valid_rows", "valid_start", "valid_end", "mae",
-                      "rmse", "r2", *extra)
-
-
-def _with_mean(df: DataFrame, value_cols, null_cols) -> DataFrame:
-    """Append the row with null fold holding the unweighted mean of ``value_cols``."""
-    mean = df.agg(*[F.avg(c).alias(c) for c in value_cols])
-    for c in null_cols:
-        mean = mean.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    return df.unionByName(mean.select(*df.columns))
+def rounded(forecast: DataFrame) -> DataFrame:
+    """Both amounts rounded half to even to two decimals."""
+    return forecast.withColumns({c: round_money(c) for c in ("revenue", "cogs")})
 
 
 # --- calendar forest ------------------------------------------------------------------------
@@ -136,29 +86,8 @@ def calendar_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast each store's horizon revenue with a forest on seven calendar features;
     cost of goods from the whole-history ratio."""
     hist = history(spark, root)
-
-    def build():
-        cal = hist.select("store_id", DATE, "revenue",
-                          *FT.calendar_feature_columns(DATE, FT.CALENDAR_FEATURES))
-        train = MD.training_frame(cal, FT.CALENDAR_FEATURES, "revenue", KEYS, DATE).cache()
-        model = MD.fit_forest(train, "revenue", MD.CALENDAR_FOREST)
-        train.unpersist()
-        return model
-
-    model = _cached(spark, "calendar_forest", root, build)
-    rows = horizon_rows(hist, KEYS, date=DATE).select(
-        "store_id", DATE, *FT.calendar_feature_columns(DATE, FT.CALENDAR_FEATURES))
-    scored = model.transform(MD.training_frame(rows, FT.CALENDAR_FEATURES, "revenue", KEYS, DATE))
-    ratio = S.cogs_ratio_overall(hist, KEYS)
-    return _money(scored, ratio)
-
-
-def _money(scored: DataFrame, ratio: DataFrame, revenue_col: str = "prediction") -> DataFrame:
-    """Round predicted revenue and derive cost of goods from the unrounded revenue."""
-    out = scored.select("store_id", F.col(DATE).alias("date"),
-                        F.col(revenue_col).alias("rev")).join(ratio, list(KEYS), "left")
-    return out.select("store_id", "date", round_money("rev").alias("revenue"),
-                      round_money(F.col("rev") * F.col("ratio")).alias("cogs"))
+    model = cached_run(spark, "calendar_forest", root, lambda: fit_calendar_forest(hist))
+    return rounded(calendar_forecast(model, hist, horizon_rows(hist, KEYS)))
 
 
 def write_calendar_forest_forecast(spark: SparkSession, root: str, out: str) -> None:
@@ -167,80 +96,19 @@ def write_calendar_forest_forecast(spark: SparkSession, root: str, out: str) ->
 
 # --- lag forest -------------------------------------------------------------------------
 
-class ForestRun:
-    """The lag forest on one training table; every part is made when first asked for."""
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-
-    @cached_property
-    def bounds(self) -> pd.DataFrame:
-        return fold_bounds(self.table)
-
-    @cached_property
-    def predictions(self) -> DataFrame:
-        """Every fold's predictions of its valid rows: one fit per fold."""
-        parallel = MD.fold_parallelism(self.table.sparkSession, len(self.bounds))
-
-        def fit(i):
-            row = self.bounds.iloc[i]
-            train, valid = _split(self.table, row)
-            model = MD.fit_forest(train, "revenue", MD.LAG_FOREST, concurrent=parallel)
-            return model.transform(valid).select(
-                F.lit(int(row.fold)).alias("fold"), "store_id", DATE, "revenue", "prediction")
-
-        parts = MD.fit_folds(fit, list(range(len(self.bounds))), parallel)
-        out = parts[0]
-        for i in range(1, len(self.bounds)):
-            out = out.unionByName(parts[i])
-        return out.cache()
-
-    @cached_property
-    def model(self):
-        """The forest of all rows."""
-        return MD.fit_forest(self.table, "revenue", MD.LAG_FOREST)
-
-    @cached_property
-    def attributions(self) -> DataFrame:
-        """Shapley values of the first SHAP_ROWS rows."""
-        spark = self.table.sparkSession
-        tables = TT.model_tables(spark, self.model, len(FT.LAG_FEATURES))
-        first = self.table.orderBy(DATE, "store_id").limit(SHAP_ROWS).repartition(
-            spark.sparkContext.defaultParallelism)  # the limit leaves one partition
-        return TT.shap_frame(first, tables, FT.LAG_FEATURES, ["store_id", DATE]).cache()
-
-
 def lag_forest_run(spark: SparkSession, root: str) -> ForestRun:
     """The lag forest's training table and fits, kept per session and input."""
-    def build():
-        feats = lag_features_of(history(spark, root))
-        return ForestRun(MD.training_frame(feats, FT.LAG_FEATURES, "revenue", KEYS, DATE).cache())
-
-    return _cached(spark, "lag_forest", root, build)
+    return cached_run(spark, "lag_forest", root, lambda: ForestRun(history(spark, root)))
 
 
 def lag_forest_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """One-day-ahead MAE of the lag forest per fold, and their unweighted mean."""
-    run = lag_forest_run(spark, root)
-    cv = _cv_summary(run.predictions, run.bounds, run.table)
-    cv = cv.select("fold", "train_rows", "valid_rows", "valid_start", "valid_end", "mae")
-    return _with_mean(cv, ["mae"], ["fold", "train_rows", "valid_rows", "valid_start",
-                                    "valid_end"])
+    return lag_forest_run(spark, root).errors()
 
 
 def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Top features of the refitted lag forest by normalised impurity importance."""
-    run = lag_forest_run(spark, root)
-    imp = run.model.featureImportances.toArray()
-    rows = [(name, float(imp[i])) for i, name in enumerate(FT.LAG_FEATURES)]
-    return _ranked(spark, rows, "importance", TOP_IMPORTANCE)
-
-
-def _ranked(spark: SparkSession, rows, value: str, k: int) -> DataFrame:
-    df = spark.createDataFrame(rows, f"feature STRING, {value} DOUBLE")
-    w = F.row_number().over(
-        Window.orderBy(F.desc(value), "feature"))
-    return df.withColumn("rank", w.cast("int")).where(F.col("rank") <= k)
+    return lag_forest_run(spark, root).importances()
 
 
 def forest_shap_values(spark: SparkSession, root: str) -> DataFrame:
@@ -250,149 +118,54 @@ def forest_shap_values(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Horizon forecast of the lag forest; cost of goods from the last 30 rows' ratio."""
-    run = lag_forest_run(spark, root)
-    hist = history(spark, root)
-    rows = horizon_lag_features(hist).withColumnRenamed("date", DATE)
-    scored = run.model.transform(MD.training_frame(rows, FT.LAG_FEATURES, "revenue", KEYS, DATE))
-    return _money(scored, S.cogs_ratio_recent(hist, KEYS, 30))
+    return rounded(lag_forest_run(spark, root).forecast())
 
 
 def run_lag_forest_forecast(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The lag-forest job: cross-validate, explain, check continuity, write the CSVs.
+    """Publish the lag forest's forecast, fold errors, importances and attributions together.
 
     Returns the continuity checks; a gap between history and horizon only warns.
     """
-    hist = history(spark, root)
-    forecast = lag_forest_forecast(spark, root)
-    checks = forecast_checks_of(hist, forecast)
+    run, forecast = lag_forest_run(spark, root), lag_forest_forecast(spark, root)
+    checks = forecast_checks_of(history(spark, root), forecast)
     for row in checks.where(F.col("continuity") != "ok").collect():
         log.warning("store %s: %s gap of %s days before the horizon", row["store_id"],
                     row["continuity"], row["gap_days"])
-    write_forecast(forecast, out, KEYS)
+    publish(spark, out, {
+        "forecast": lambda path: write_forecast(forecast, path, KEYS),
+        "errors": partial(write_table, run.errors()),
+        "importances": partial(write_table, run.importances()),
+        "attributions": partial(write_table, run.attributions)})
     return checks
 
 
 # --- boosted model ----------------------------------------------------------------------
 
-@dataclass
-class BoostedData:
-    table: DataFrame
-    bounds: pd.DataFrame
-
-
-@dataclass
-class FinalModel:
-    model: object
-    nodes: pd.DataFrame | None = None
-    tables: TT.TreeTables | None = None
-    shap: DataFrame | None = None
-
-
-def boosted_data(spark: SparkSession, root: str) -> BoostedData:
-    """Training rows of the boosted model and its fold bounds."""
-    def build():
-        feats = traffic_features_of(history(spark, root), Tables(spark, root).site_traffic) \
-            .withColumn("y", F.log1p("revenue"))
-        table = MD.training_frame(feats, FT.TRAFFIC_FEATURES, "y", KEYS, DATE).cache()
-        return BoostedData(table, fold_bounds(table))
-
-    return _cached(spark, "boosted_data", root, build)
-
-
-def boosted_folds(spark: SparkSession, root: str, folds: list[int]) -> dict[int, tuple]:
-    """Model and stopping record of the given folds; only folds not fitted yet are fitted."""
-    data = boosted_data(spark, root)
+def boosted_run(spark: SparkSession, root: str) -> BoostedRun:
+    """The boosted model's training table and fits, kept per session, budget and input."""
     budget = boost_budget(spark)
-    parallel = MD.fold_parallelism(spark, len(folds))
-
-    def fit(fold):
-        row = data.bounds[data.bounds["fold"] == fold].iloc[0]
-        return _cached(spark, "boosted_fold", root, lambda: MD.early_stopped_boosting(
-            *_split(data.table, row), "y", *budget, concurrent=parallel), fold, *budget)
-
-    return MD.fit_folds(fit, folds, parallel)
-
-
-def _all_folds(spark: SparkSession, root: str) -> list[int]:
-    return [int(f) for f in boosted_data(spark, root).bounds["fold"]]
-
-
-def boosted_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Every fold's predictions of its valid rows by the trees up to the best round."""
-    def build():
-        data, parts = boosted_data(spark, root), []
-        for fold, (model, stop) in boosted_folds(spark, root, _all_folds(spark, root)).items():
-            _, valid = _split(data.table, data.bounds[data.bounds["fold"] == fold].iloc[0])
-            tables = TT.model_tables(spark, model, len(FT.TRAFFIC_FEATURES)).head(stop.best_round)
-            scored = TT.predict_frame(
-                valid.select("store_id", DATE, "revenue", *FT.TRAFFIC_FEATURES), tables,
-                FT.TRAFFIC_FEATURES, "log_prediction")
-            parts.append(scored.select(F.lit(fold).alias("fold"), "store_id", DATE, "revenue",
-                                       F.expm1("log_prediction").alias("prediction")))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.cache()
-
-    return _cached(spark, "boosted_predictions", root, build, *boost_budget(spark))
-
-
-def boosted_final(spark: SparkSession, root: str) -> FinalModel:
-    """The model of all rows, grown for the last fold's best number of rounds."""
-    def build():
-        last = max(_all_folds(spark, root))
-        stop = boosted_folds(spark, root, [last])[last][1]
-        return FinalModel(MD.fit_boosted(boosted_data(spark, root).table, "y", stop.best_round,
-                                         MD.BOOSTED_FINAL))
-
-    return _cached(spark, "boosted_final", root, build, *boost_budget(spark))
+    return cached_run(spark, "boosted", root, lambda: BoostedRun(
+        history(spark, root), Tables(spark, root).site_traffic, budget), *budget)
 
 
 def boosted_best_round(spark: SparkSession, root: str) -> DataFrame:
     """Early stopping per fold: best round, rounds built and the best validation loss."""
-    fits = boosted_folds(spark, root, _all_folds(spark, root))
-    rows = [(f, s.best_round, s.rounds_run, float(s.best_loss))
-            for f, (_, s) in sorted(fits.items())]
-    return spark.createDataFrame(rows, "fold INT, best_round INT, rounds_run INT, best_loss DOUBLE")
+    return boosted_run(spark, root).best_rounds()
 
 
 def boosted_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE and R² of the early-stopped boosted model per fold, and their means."""
-    data, predictions = boosted_data(spark, root), boosted_predictions(spark, root)
-    fits = boosted_folds(spark, root, _all_folds(spark, root))
-    rounds = spark.createDataFrame([(f, s.best_round) for f, (_, s) in fits.items()],
-                                   "fold INT, best_round INT")
-    cv = _cv_summary(predictions, data.bounds, data.table).join(rounds, "fold")
-    cv = cv.select("fold", "train_rows", "valid_rows", "best_round", "mae", "rmse", "r2")
-    return _with_mean(cv, ["mae", "rmse", "r2"], ["fold", "train_rows", "valid_rows",
-                                                  "best_round"])
-
-
-def _boosted_tables(spark: SparkSession, run: FinalModel) -> TT.TreeTables:
-    if run.tables is None:
-        run.nodes = TT.node_table(spark, run.model)
-        run.tables = TT.tables_from_nodes(run.nodes, list(run.model.treeWeights),
-                                          len(FT.TRAFFIC_FEATURES))
-    return run.tables
+    return boosted_run(spark, root).errors()
 
 
 def boosted_gain_importance(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 features of the final boosted model by average gain per split."""
-    run = boosted_final(spark, root)
-    _boosted_tables(spark, run)
-    gains = TT.gain_table(run.nodes, list(run.model.treeWeights))
-    per = gains.groupby("feature_index")["gain"].mean()
-    rows = [(FT.TRAFFIC_FEATURES[int(i)], float(g)) for i, g in per.items() if g > 0]
-    return _ranked(spark, rows, "gain", TOP_GAIN)
+    return boosted_run(spark, root).importances()
 
 
 def boosted_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Shapley attributions of the final boosted model for every training row (log units)."""
-    run = boosted_final(spark, root)
-    if run.shap is None:
-        run.shap = TT.shap_frame(boosted_data(spark, root).table, _boosted_tables(spark, run),
-                                 FT.TRAFFIC_FEATURES, ["store_id", DATE]).cache()
-    return run.shap
+    return boosted_run(spark, root).attributions
 
 
 def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -400,16 +173,8 @@ def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     Fails unless every store of the history has all horizon days and every row has a margin.
     """
-    run = boosted_final(spark, root)
-    hist = history(spark, root)
-    rows = horizon_traffic_features(hist, Tables(spark, root).site_traffic) \
-        .withColumnRenamed("date", DATE)
-    scored = run.model.transform(MD.training_frame(rows, FT.TRAFFIC_FEATURES, "revenue", KEYS,
-                                                   DATE))
-    scored = scored.withColumn("rev", F.expm1("prediction"))
-    ratio = S.cogs_ratio_capped(hist, KEYS, 90, BOOSTED_COGS_CAP).select(*KEYS, "ratio")
-    forecast = _money(scored, ratio, "rev").cache()
-    check_forecast(forecast, hist.select("store_id").distinct())
+    forecast = rounded(boosted_run(spark, root).forecast()).cache()
+    check_forecast(forecast, history(spark, root).select("store_id").distinct())
     return forecast
 
 
@@ -417,31 +182,49 @@ class ForecastCheckError(RuntimeError):
     """Raised when a forecast misses horizon rows or has a row without margin."""
 
 
-def check_forecast(forecast: DataFrame, stores: DataFrame | None = None,
-                   horizon_days: int = HORIZON_DAYS) -> None:
+def check_forecast(forecast: DataFrame, series: DataFrame | None = None,
+                   horizon_days: int = HORIZON_DAYS, keys: Sequence[str] = KEYS) -> None:
     """Fail unless each series has ``horizon_days`` rows and every revenue > cogs.
 
-    ``stores`` lists the series that must be there; one without any forecast row fails too.
+    ``series`` lists the series that must be there; one without any forecast row fails too.
     """
-    bad = forecast.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(F.col("revenue") > F.col("cogs"), F.lit(False))).alias("fail"))
-    if stores is not None:
-        bad = stores.join(bad, "store_id", "left").fillna(0, ["rows", "fail"])
-    bad = bad.where((F.col("rows") != horizon_days) | (F.col("fail") > 0)).collect()
-    if bad:
-        raise ForecastCheckError(f"forecast checks failed: {[r.asDict() for r in bad]}")
+    found = forecast.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                        F.count_if(~has_margin()).alias("fail"))
+    if series is not None:
+        found = series.join(found, list(keys), "left").fillna(0, ["rows", "fail"])
+    bad = found.where((F.col("rows") != horizon_days) | (F.col("fail") > 0))
+    examples = bad.limit(20).collect()
+    if examples:
+        raise ForecastCheckError(f"forecast checks failed: {[r.asDict() for r in examples]}")
+
+
+def has_margin() -> Column:
+    """Whether a row's revenue is above its cost of goods; a null counts as failure."""
+    return F.coalesce(F.col("revenue") > F.col("cogs"), F.lit(False))
+
+
+def written_if_possible(attributions) -> dict:
+    """The attributions as a part of a release; a failure to make them is reported, not fatal."""
+    def write(path: str) -> None:
+        try:
+            write_table(attributions(), path)
+        except Exception as exc:
+            log.warning("attributions failed: %s", exc)
+
+    return {"attributions": write}
 
 
 def run_boosted_forecast(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The boosted job: CV, importances, attributions (a failure there is only
-    reported), output checks (fatal), then the per-store CSVs."""
-    forecast = boosted_forecast(spark, root)
-    try:
-        boosted_shap_values(spark, root).agg(F.count(F.lit(1))).collect()
-    except Exception as exc:
-        log.warning("attributions failed: %s", exc)
-    write_forecast(forecast, out, KEYS)
+    """Publish the boosted forecast, fold errors, importances and attributions together.
+
+    A forecast that fails its checks publishes nothing, and the last release stays.
+    """
+    forecast, run = boosted_forecast(spark, root), boosted_run(spark, root)
+    publish(spark, out, {
+        "forecast": lambda path: write_forecast(forecast, path, KEYS),
+        "errors": partial(write_table, run.errors()),
+        "importances": partial(write_table, run.importances()),
+        **written_if_possible(lambda: run.attributions)})
     return forecast
 
 
@@ -451,7 +234,7 @@ def cv_errors_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation errors of both learned forecasts per model, fold and store."""
     parts = []
     for name, predictions in (("lag_forest", lag_forest_run(spark, root).predictions),
-                              ("boosted", boosted_predictions(spark, root))):
+                              ("boosted", boosted_run(spark, root).predictions)):
         parts.append(predictions.select(F.lit(name).alias("model"), "fold", "store_id",
                                             "revenue", "prediction"))
     pred = parts[0].unionByName(parts[1])

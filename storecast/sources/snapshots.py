@@ -50,16 +50,26 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot under ``root`` and return its path."""
-    spark = df.sparkSession
-    fs, path, jvm = _fs(spark, root)
+def next_path(spark: SparkSession, root: str) -> str:
+    """Path of the next snapshot under ``root``; unfinished ones keep their numbers."""
+    fs, path, _ = _fs(spark, root)
     taken = []
     if fs.exists(path):
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
                 taken.append(int(name[2:]))
-    target = f"{root.rstrip('/')}/v={max(taken, default=0) + 1}"
+    return f"{root.rstrip('/')}/v={max(taken, default=0) + 1}"
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Write the marker that makes a snapshot of several parts count as finished."""
+    fs, folder, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")).close()
+
+
+def write_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next snapshot under ``root`` and return its path."""
+    target = next_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(target)
     return target

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storecast.operators import features as FT
+from storecast.operators import series as S
 from storecast.plans import learned as L
 
 START, END = dt.date(2020, 1, 1), dt.date(2022, 12, 31)
@@ -65,7 +66,7 @@ def planted(spark):
 def test_calendar_forest_laws(spark, planted):
     fc = L.calendar_forest_forecast(spark, planted).toPandas()
     hist = L.history(spark, planted).toPandas()
-    ratio = dict(L.S.cogs_ratio_overall(L.history(spark, planted), ["store_id"]).collect())
+    ratio = dict(S.cogs_ratio_overall(L.history(spark, planted), ["store_id"]).collect())
     assert len(fc) == 2 * 548 and not fc.duplicated(["store_id", "date"]).any()
     assert fc["revenue"].between(hist["revenue"].min(), hist["revenue"].max()).all()
     for r in fc.itertuples():
@@ -146,7 +147,8 @@ def test_boosted_laws(spark, planted):
 
 
 def test_boosted_shap_adds_up_in_log_units(spark, planted):
-    run, table = L.boosted_final(spark, planted), L.boosted_data(spark, planted).table
+    run = L.boosted_run(spark, planted)
+    table = run.table
     shap = L.boosted_shap_values(spark, planted)
     pred = run.model.transform(table).select("store_id", "sale_date", "prediction")
     sums = shap.groupBy("store_id", "sale_date").agg(F.sum("shap").alias("s"),
@@ -183,7 +185,7 @@ def test_reports_over_both_models(spark, planted):
 
 def test_lag_forest_forecast_laws(spark, planted):
     fc = L.lag_forest_forecast(spark, planted).toPandas()
-    ratio = dict((r[0], r[1]) for r in L.S.cogs_ratio_recent(
+    ratio = dict((r[0], r[1]) for r in S.cogs_ratio_recent(
         L.history(spark, planted), ["store_id"], 30).collect())
     assert len(fc) == 2 * 548
     for r in fc.itertuples():
