@@ -26,7 +26,7 @@ from storecast.operators.seasonal import horizon_rows
 from storecast.plans.history import KEYS, history
 from storecast.plans.runs import BoostedRun, ForestRun, calendar_forecast, fit_calendar_forest
 from storecast.plans.seasonal import HORIZON_DAYS, forecast_checks_of
-from storecast.session import checkpoint_root
+from storecast.session import checkpoint_root, scratch_path
 from storecast.sources import Tables, table_path, write_forecast, write_table
 from storecast.sources.releases import publish
 from storecast.sources.tables import stored_files
@@ -139,6 +139,12 @@ def run_lag_forest_forecast(spark: SparkSession, root: str, out: str) -> DataFra
     return checks
 
 
+def lag_forest_release(spark: SparkSession, root: str) -> DataFrame:
+    """The lag forest job with its checks and explanations, in a new scratch release."""
+    run_lag_forest_forecast(spark, root, scratch_path(spark, "lag-forest"))
+    return lag_forest_forecast(spark, root)
+
+
 # --- boosted model ----------------------------------------------------------------------
 
 def boosted_run(spark: SparkSession, root: str) -> BoostedRun:
@@ -228,6 +234,11 @@ def run_boosted_forecast(spark: SparkSession, root: str, out: str) -> DataFrame:
     return forecast
 
 
+def boosted_release(spark: SparkSession, root: str) -> DataFrame:
+    """The boosted job with its checks and explanations, in a new scratch release."""
+    return run_boosted_forecast(spark, root, scratch_path(spark, "boosted"))
+
+
 # --- reports over both models -------------------------------------------------------------
 
 def cv_errors_by_store(spark: SparkSession, root: str) -> DataFrame:

@@ -150,14 +150,15 @@ class BoostedRun:
     """Early-stopped boosted trees on log revenue, with or without the stores' traffic.
 
     ``budget`` is the highest number of rounds and the patience. The final model is grown for
-    the last fold's best number of rounds.
+    the last fold's best number of rounds. Days with negative revenue aren't trained on.
     """
 
     def __init__(self, hist: DataFrame, traffic: DataFrame | None, budget: tuple[int, int],
                  keys: Sequence[str] = KEYS):
         self.hist, self.traffic, self.budget, self.keys = hist, traffic, budget, tuple(keys)
         self.features = boosted_features(traffic)
-        rows = traffic_features_of(hist, traffic, keys).withColumn("y", F.log1p("revenue"))
+        rows = traffic_features_of(hist, traffic, keys).where("revenue >= 0").withColumn(
+            "y", F.log1p("revenue"))
         self.table = MD.training_frame(rows, self.features, "y", keys, DATE).cache()
         self._fits: dict[int, tuple] = {}
 
