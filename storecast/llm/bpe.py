@@ -35,6 +35,7 @@ from storecast.llm.texts import documents, map_batches
 WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
 SCAN_BYTES = 256
 CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 500
 NO_RANK = 1 << 60
 ID_BITS = 32  # a merge is its rank and, in the low bits, the id of the merged token
 
@@ -52,7 +53,7 @@ def byte_letters() -> dict[str, int]:
 @cache
 def word_pattern() -> re.Pattern:
     """WORDS with its character ranges written out, for which ``re`` is the faster matcher."""
-    letters = "".join(map(chr, range(0x110000)))
+    letters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     ranges = {name: "".join(f"\\U{m.start():08x}-\\U{m.end() - 1:08x}"
                             for m in regex.finditer(kind, letters))
               for name, kind in (("L", r"\p{L}+"), ("N", r"\p{N}+"), ("S", r"\s+"))}
@@ -175,10 +176,18 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
         bpe = Bpe(shared.value)
 
         def step(batch: pa.RecordBatch):
-            tokens = [bpe.encode(t) if t else b"" for t in batch.column(text_col).to_pylist()]
-            return {f.name: batch.column(f.name) for f in others} | {"tokens": tokens} | (
-                {hash_col: [hashlib.sha256(bpe.decode(t).encode()).hexdigest() for t in tokens]}
-                if hash_col else {})
+            # A few texts at a time are Python objects; the rest of the batch stays packed.
+            made = {name: [] for name in added}
+            for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE):
+                texts = batch.column(text_col).slice(start, TEXTS_AT_ONCE).to_pylist()
+                tokens = [bpe.encode(t) if t else b"" for t in texts]
+                made["tokens"].append(pa.array(tokens, pa.binary()))
+                if hash_col:
+                    made[hash_col].append(pa.array(
+                        [hashlib.sha256(bpe.decode(t).encode()).hexdigest() for t in tokens],
+                        pa.string()))
+            return {f.name: batch.column(f.name) for f in others} | {
+                name: pa.chunked_array(parts) for name, parts in made.items()}
         return step
 
     return map_batches(docs.select(*[F.col(f"`{f.name}`") for f in others], text_col),

@@ -61,6 +61,9 @@ def map_batches(df: DataFrame, schema: str,
                 yield pa.RecordBatch.from_arrays(
                     [_as_array(out[name], arrow.field(name).type) for name in names],
                     schema=arrow)
+            out = batch = None
+        # Workers are reused: what this task no longer needs goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, spark_schema)
 
