@@ -125,11 +125,11 @@ def best_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     names = stored(asked.groupBy("name").agg(F.collect_set("slice").alias("slices"))
                    .withColumn("term", F.monotonically_increasing_id()), "term-names")
 
-    itself = names.sparkSession.createDataFrame([("", [0], -1)], names.schema)
+    itself = names.sparkSession.range(1).select(F.lit("").alias("name"), F.lit(-1).alias("term"))
     found = (term_counts(docs, id_col, text_col)
              .select("id", "n", F.explode(F.arrays_zip("terms", "tfs")).alias("t"))
              .select("id", "n", F.col("t.terms").alias("name"), F.col("t.tfs").alias("tf")))
-    postings = stored(found.join(names.select("name", "term").union(itself.select("name", "term")),
+    postings = stored(found.join(names.select("name", "term").union(itself),
                                  "name").select("id", "n", "term", "tf"), "postings")
     n_docs, length = postings.filter("term = -1").agg(F.count("*"), F.sum("n")).first()
     if not n_docs:
