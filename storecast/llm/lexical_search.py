@@ -27,6 +27,7 @@ from storecast.llm.texts import documents, map_batches, stored, utf8_values
 
 BLOCK_DOCS = 8192
 SLICE_ITEMS = 500
+TEXTS_AT_ONCE = 500
 # An owner has the terms of up to this share of all documents; the last one has the rest.
 OWNER_SHARES = (0.001, 0.01, 0.1)
 # ASCII letters in lower case, digits and all bytes of other characters; the rest separates terms.
@@ -47,16 +48,21 @@ def term_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     def make():
         def step(batch: pa.RecordBatch):
-            found = [terms_of(t) for t in utf8_values(batch.column(text_col))]
-            held = [i for i, terms in enumerate(found) if terms]
-            counts = [Counter(found[i]) for i in held]
-            ends = np.cumsum([0] + [len(c) + 1 for c in counts])
-            names = pa.array([t for c in counts for t in (b"", *c)], pa.binary()).cast(pa.string())
-            tfs = pa.array([k for c in counts for k in (0, *c.values())], pa.int64())
-            return {"id": batch.column(id_col).take(pa.array(held, pa.int64())),
-                    "n": [len(found[i]) for i in held],
-                    "terms": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names),
-                    "tfs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tfs)}
+            made = {"id": [], "n": [], "terms": [], "tfs": []}
+            # A few texts at a time are Python objects; the rest of the batch stays packed.
+            for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = [Counter(terms_of(t)) for t in utf8_values(part.column(text_col))]
+                held = pa.array([i for i, c in enumerate(found) if c], pa.int64())
+                counts = [c for c in found if c]
+                ends = pa.array(np.cumsum([0] + [len(c) + 1 for c in counts]), pa.int32())
+                names = pa.array([t for c in counts for t in (b"", *c)], pa.binary())
+                tfs = pa.array([k for c in counts for k in (0, *c.values())], pa.int64())
+                made["id"].append(part.column(id_col).take(held))
+                made["n"].append(pa.array([sum(c.values()) for c in counts], pa.int64()))
+                made["terms"].append(pa.ListArray.from_arrays(ends, names.cast(pa.string())))
+                made["tfs"].append(pa.ListArray.from_arrays(ends, tfs))
+            return {name: pa.chunked_array(parts) for name, parts in made.items()}
         return step
 
     kind = docs.schema[id_col].dataType.simpleString()
