@@ -35,7 +35,7 @@ from storecast.llm.texts import documents, map_batches
 WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
 SCAN_BYTES = 256
 CACHED_WORDS = 200_000
-TEXTS_AT_ONCE = 500
+AT_ONCE = 2 << 20  # bytes of texts that are Python objects at a time
 NO_RANK = 1 << 60
 ID_BITS = 32  # a merge is its rank and, in the low bits, the id of the merged token
 
@@ -176,22 +176,15 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
         bpe = Bpe(shared.value)
 
         def step(batch: pa.RecordBatch):
-            # A few texts at a time are Python objects; the rest of the batch stays packed.
-            made = {name: [] for name in added}
-            for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE):
-                texts = batch.column(text_col).slice(start, TEXTS_AT_ONCE).to_pylist()
-                tokens = [bpe.encode(t) if t else b"" for t in texts]
-                made["tokens"].append(pa.array(tokens, pa.binary()))
-                if hash_col:
-                    made[hash_col].append(pa.array(
-                        [hashlib.sha256(bpe.decode(t).encode()).hexdigest() for t in tokens],
-                        pa.string()))
-            return {f.name: batch.column(f.name) for f in others} | {
-                name: pa.chunked_array(parts) for name, parts in made.items()}
+            tokens = [bpe.encode(t) if t else b"" for t in batch.column(text_col).to_pylist()]
+            made = {"tokens": tokens}
+            if hash_col:
+                made[hash_col] = [hashlib.sha256(bpe.decode(t).encode()).hexdigest() for t in tokens]
+            return {f.name: batch.column(f.name) for f in others} | made
         return step
 
     return map_batches(docs.select(*[F.col(f"`{f.name}`") for f in others], text_col),
-                       schema, make)
+                       schema, make, AT_ONCE)
 
 
 def decode_tokens(definition_of, tokens: str):

@@ -34,6 +34,7 @@ from storecast.session import scratch_path
 
 LENGTH = 200
 SEED = 50
+AT_ONCE = 1 << 20     # bytes of texts whose positions are held at once
 CHUNK = 1 << 20       # positions handled at once, which bounds the memory of long texts
 INDEX_BITS = 21       # enough for the positions of a chunk and its overlap
 SPANS = "array<struct<first: bigint, end: bigint>>"
@@ -137,7 +138,8 @@ def _seeds(texts: DataFrame) -> DataFrame:
                     "whole": pa.array(whole.view(np.int64))}
         return step
 
-    return map_batches(texts, "rank long, text_key long, first long, last long, whole long", make)
+    return map_batches(texts, "rank long, text_key long, first long, last long, whole long", make,
+                       AT_ONCE)
 
 
 def _repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -191,7 +193,7 @@ def _repeated_starts(texts: DataFrame) -> DataFrame:
                     "start": pa.array(starts.astype(np.int32))}
         return step
 
-    ranked = map_batches(texts, "rank long, text_key long, start int", make)
+    ranked = map_batches(texts, "rank long, text_key long, start int", make, AT_ONCE)
     repeated = (ranked.groupBy(F.col("rank").alias("shared")).count().filter("count > 1")
                 .select("shared").hint("rebalance"))
     return (ranked.join(repeated, F.col("rank") == F.col("shared"), "left_semi")
@@ -229,7 +231,7 @@ def _cut(texts: DataFrame) -> DataFrame:
         return step
 
     return map_batches(texts.select("text_key", "text", "starts", "stretches"),
-                       f"text_key long, cut {SPANS}, cut_sha256 string", make)
+                       f"text_key long, cut {SPANS}, cut_sha256 string", make, AT_ONCE)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

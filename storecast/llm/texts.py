@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -45,10 +47,12 @@ def lower_words(text: bytes) -> list[bytes]:
 
 def map_batches(df: DataFrame, schema: str,
                 make: Callable[[], Callable[[pa.RecordBatch], dict[str, list | pa.Array] | None]],
-                ) -> DataFrame:
+                at_once: int | None = None) -> DataFrame:
     """Run ``make()`` once per task and its result on every Arrow batch of ``df``.
 
-    The function returns the output columns by name (or None for no rows).
+    The function returns the output columns by name (or None for no rows). With ``at_once`` it
+    gets the rows of a batch in parts of about so many bytes, for work whose result is much
+    larger than its input.
     """
     spark_schema = T.StructType.fromDDL(schema)
     names, arrow = spark_schema.names, to_arrow_schema(spark_schema)
@@ -56,18 +60,38 @@ def map_batches(df: DataFrame, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            out = step(batch)
-            if out is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [_as_array(out[name], arrow.field(name).type) for name in names],
-                    schema=arrow)
-            out = batch = None
-        # Workers are reused: what this task no longer needs goes back to the system.
-        pa.default_memory_pool().release_unused()
+            for part in _parts(batch, at_once):
+                out = step(part)
+                if out is not None:
+                    yield pa.RecordBatch.from_arrays(
+                        [_as_array(out[name], arrow.field(name).type) for name in names],
+                        schema=arrow)
+                out = part = None
+            batch = None
+        step = None
+        _give_back()
 
     return df.mapInArrow(run, spark_schema)
 
 
+def _parts(batch: pa.RecordBatch, at_once: int | None) -> Iterator[pa.RecordBatch]:
+    if at_once is None or batch.nbytes <= at_once:
+        yield batch
+        return
+    rows = max(1, len(batch) * at_once // batch.nbytes)
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
+
+
+def _give_back() -> None:
+    """Return unused memory to the system: workers wait for other tasks while one runs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def _as_array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
