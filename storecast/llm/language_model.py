@@ -3,13 +3,14 @@
 The model predicts each token from the few before it: the context words' vectors, scaled per
 position, are added up, and their product with a token's vector plus its bias is the token's
 score. Training never normalises; it tells real tokens from noise drawn from the unigram law.
-Scoring multiplies whole blocks of contexts with all token vectors at once and normalises
-exactly.
+Scoring multiplies whole blocks of contexts with the token vectors and normalises exactly.
 
-Frequent words have vectors of their own. Other words are predicted in two steps: first their
-class, which their last letters decide, then the word within its class by its smoothed corpus
-count. The number of vectors and classes grows with the vocabulary. Each class keeps the weight of one more word for those never seen, so the probabilities
-of all known words and the unseen word of each class add up to 1.
+Frequent words have vectors of their own; the other words share one per class, which their last
+letters decide, and are told apart within it by their smoothed corpus counts. Both numbers grow
+with the vocabulary. To keep a token's cost far below them, a token is predicted in two choices:
+first one of the most frequent words or a group of similar endings, then the word or class within
+that group. Each class keeps the weight of one more word for those never seen, so the
+probabilities of all known words and the unseen word of each class add up to 1.
 
 Every training text is counted and learned from. Tasks train copies of the model on their own
 rows, and the copies are averaged by the number of tokens seen: once after an eighth of the
@@ -25,6 +26,7 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ from storecast.llm.texts import documents, fold, lower_words, map_batches, utf8_
 from storecast.session import scratch_path
 
 END = b""           # no word is empty, so this stands for the end of a text
-BLOCK = 1024        # tokens per matrix product, so that its scores stay in the cache
+BLOCK = 8192         # tokens scored at once, enough for a matrix product per group
 STEP = 4096         # tokens per training step
 FREQUENT = 100_000  # words whose counts every task holds
 FINEST = 1 << 30    # classes while words are counted; any smaller power of two merges them
@@ -52,6 +54,7 @@ class Vocabulary:
     classes: int
     class_size: np.ndarray   # (classes,) tokens + distinct words + 1 of every class
     unit_share: np.ndarray   # (units + classes,) unigram probability
+    branch: np.ndarray       # (units + classes,) first choice that leads to each unit
 
     def unit(self, word: bytes) -> int:
         own = self.units.get(word)
@@ -60,21 +63,42 @@ class Vocabulary:
 
 @dataclass
 class LogBilinear:
-    context: np.ndarray    # (units, width) vectors of context tokens
-    position: np.ndarray   # (span, width) scale of each context position, nearest first
-    target: np.ndarray     # (units, width) vectors of predicted tokens
-    bias: np.ndarray       # (units,)
+    branch: np.ndarray       # (units,) first choice that leads to each unit
+    context: np.ndarray      # (units, width) vectors of context tokens
+    position: np.ndarray     # (span, width) scale of each context position, nearest first
+    first: np.ndarray        # (choices, width) vectors of frequent words, then of groups
+    first_bias: np.ndarray   # (choices,)
+    target: np.ndarray       # (units, width) vectors of units within their group
+    bias: np.ndarray         # (units,)
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.context, self.position, self.target, self.bias]
+        """What is learned; each choice's vectors are followed by their bias."""
+        return [self.context, self.position, self.first, self.first_bias, self.target, self.bias]
 
     @staticmethod
-    def start(share: np.ndarray, width: int, span: int, seed: int) -> "LogBilinear":
+    def start(share: np.ndarray, branch: np.ndarray, width: int, span: int,
+              seed: int) -> "LogBilinear":
         """Random small vectors over biases that reproduce the unigram law."""
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        return LogBilinear(draw(len(share), width), np.full((span, width), 1 / span, np.float32),
-                           draw(len(share), width), np.log(share).astype(np.float32))
+        draw = lambda n: rng.normal(0, 0.1, (n, width)).astype(np.float32)
+        log = lambda law: np.log(law).astype(np.float32)
+        first = np.bincount(branch, share)
+        return LogBilinear(branch, draw(len(share)), np.full((span, width), 1 / span, np.float32),
+                           draw(len(first)), log(first), draw(len(share)), log(share))
+
+    @cached_property
+    def members(self) -> list[np.ndarray]:
+        """Units that each first choice leads to."""
+        order = np.argsort(self.branch, kind="stable")
+        return np.split(order, np.cumsum(np.bincount(self.branch))[:-1])
+
+    @cached_property
+    def place(self) -> np.ndarray:
+        """Position of each unit among those of its first choice."""
+        out = np.empty(len(self.branch), dtype=np.int64)
+        for units in self.members:
+            out[units] = np.arange(len(units))
+        return out
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
         """Context vectors (rows, width) for the units at each position before the target."""
@@ -84,16 +108,31 @@ class LogBilinear:
         """Normalised natural-log probability of each target unit."""
         out = np.empty(len(target), dtype=np.float64)
         for at in range(0, len(target), BLOCK):
-            some = slice(at, at + BLOCK)
-            scores = self.predicted(before[some]) @ self.target.T + self.bias
-            top = max(float(scores.max()) - 40, 0)  # room for exp() in single precision
-            if top:
-                scores -= top
-            own = scores[np.arange(len(scores)), target[some]]
-            out[some] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            context, units = self.predicted(before[at:at + BLOCK]), target[at:at + BLOCK]
+            branch = self.branch[units]
+            log = _log_shares(context, self.first, self.first_bias, branch)
+            order = np.argsort(branch, kind="stable")
+            ends = np.cumsum(np.bincount(branch, minlength=len(self.first)))
+            for choice in np.unique(branch):
+                among = self.members[choice]
+                if len(among) > 1:
+                    rows = order[ends[choice - 1] if choice else 0:ends[choice]]
+                    log[rows] += _log_shares(context[rows], self.target[among], self.bias[among],
+                                             self.place[units[rows]])
+            out[at:at + BLOCK] = log
         return out
 
 
+def _log_shares(context: np.ndarray, vectors: np.ndarray, bias: np.ndarray,
+                chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen vector's weight among those of all ``vectors``, for every context."""
+    scores = context @ vectors.T
+    scores += bias
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
 def word_class(word: bytes, classes: int) -> int:
     """Class of a word without a vector of its own, by its last letters."""
     return zlib.crc32(word[-3:]) % classes
@@ -116,26 +155,47 @@ def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     out[of] += np.add.reduceat(rows[order], first, axis=0)
 
 
+class Noise:
+    """Noise for one of the two choices, drawn from its unigram law."""
+
+    def __init__(self, share: np.ndarray):
+        self.cumulative = np.cumsum(share)
+        self.log_share = np.log(np.maximum(share / self.cumulative[-1], 1e-30)).astype(np.float32)
+
+    def draw(self, rng: np.random.Generator, count: int) -> np.ndarray:
+        at = np.searchsorted(self.cumulative, rng.random(count) * self.cumulative[-1], "right")
+        return np.minimum(at, len(self.cumulative) - 1)
+
+
 def nce_step(model: LogBilinear, squares: list[np.ndarray], before: np.ndarray,
-             target: np.ndarray, noise: np.ndarray, log_share: np.ndarray, rate: float) -> None:
-    """One AdaGrad step: raise the real tokens' scores against shared noise tokens."""
-    context = model.predicted(before)
-    own = model.target[target]
-    expected = log_share + np.float32(math.log(len(noise)))
-    real = 1 / (1 + np.exp((context * own).sum(axis=1) + model.bias[target] - expected[target]))
-    drawn = context @ model.target[noise].T + model.bias[noise] - expected[noise]
-    fake = -1 / (1 + np.exp(-drawn))
-    gradients = [np.zeros_like(a) for a in model.arrays()]
-    _add_rows(gradients[2], target, real[:, None] * context)
-    _add_rows(gradients[2], noise, fake.T @ context)
-    gradients[3] += np.bincount(target, real, len(model.bias))
-    gradients[3] += np.bincount(noise, fake.sum(axis=0), len(model.bias))
-    back = real[:, None] * own + fake @ model.target[noise]
+             choices: list[tuple], rate: float) -> None:
+    """One AdaGrad step: raise the real choices' scores against shared noise.
+
+    ``choices`` has an entry for the first choice and one for the second: which tokens make it,
+    what each of them chooses, the noise drawn for all of them and the log of its law.
+    """
+    arrays = model.arrays()
+    gradients = [np.zeros_like(a) for a in arrays]
+    contexts = model.predicted(before)
+    back = np.zeros_like(contexts)
+    for at, (made, target, noise, log_share) in zip((2, 4), choices):
+        if not len(target):
+            continue
+        vectors, bias, context = arrays[at], arrays[at + 1], contexts[made]
+        own, against = vectors[target], vectors[noise]
+        expected = log_share + np.float32(math.log(len(noise)))
+        real = 1 / (1 + np.exp((context * own).sum(axis=1) + bias[target] - expected[target]))
+        fake = -1 / (1 + np.exp(expected[noise] - bias[noise] - context @ against.T))
+        _add_rows(gradients[at], target, real[:, None] * context)
+        _add_rows(gradients[at], noise, fake.T @ context)
+        gradients[at + 1] += np.bincount(target, real, len(bias))
+        gradients[at + 1] += np.bincount(noise, fake.sum(axis=0), len(bias))
+        back[made] += real[:, None] * own + fake @ against
     for i in range(before.shape[1]):
         gradients[1][i] = (back * model.context[before[:, i]]).sum(axis=0)
         _add_rows(gradients[0], before[:, i], back * model.position[i])
-    for a, g, s in zip(model.arrays(), gradients, squares):
-        g /= len(target)
+    for a, g, s in zip(arrays, gradients, squares):
+        g /= len(before)
         s += g * g
         a += rate * g / np.sqrt(s + 1e-10)
 
@@ -170,7 +230,19 @@ def gather_vocabulary(counts: DataFrame, own: int, classes: int) -> Vocabulary:
             distinct[word_class(word, classes)] -= 1
     share = np.concatenate([[known.get(w, 0) for w in words], size]) + 0.5
     return Vocabulary(tokens, types, known, {w: i for i, w in enumerate(words)}, classes,
-                      size + distinct + 1, share / share.sum())
+                      size + distinct + 1, share / share.sum(), first_choices(words, classes))
+
+
+def first_choices(words: list[bytes], classes: int) -> np.ndarray:
+    """First choice of every unit: the most frequent words by themselves, the rest by groups.
+
+    There are about as many groups as units in one. Their number is a power of two, like that of
+    the classes, so a class lies within one group, with the words that end alike.
+    """
+    groups = min(classes, 1 << (math.isqrt(len(words) + classes).bit_length()))
+    head = min(len(words), groups)
+    ends = [word_class(w, groups) for w in words[head:]] + [c % groups for c in range(classes)]
+    return np.concatenate([np.arange(head), head + np.array(ends, dtype=np.int64)])
 
 
 def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear, noise: int,
@@ -182,20 +254,22 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
 
     def train(batches):
         held: Vocabulary = vocabulary.value
-        own = LogBilinear(*[a.copy() for a in start.value.arrays()])
+        own = LogBilinear(held.branch, *[a.copy() for a in start.value.arrays()])
         squares = [np.full_like(a, 1e-6) for a in own.arrays()]
         rng, seen = np.random.default_rng(seed), 0
-        cumulative = np.cumsum(held.unit_share)
-        log_share = np.log(held.unit_share).astype(np.float32)
+        grouped = np.bincount(held.branch)[held.branch] > 1  # units that need a second choice
+        first = Noise(np.bincount(held.branch, held.unit_share))
+        second = Noise(np.where(grouped, held.unit_share, 0))
         cache = _Units(held)
         for batch in batches:
             before, target = _streams([cache.of(lower_words(t))
                                        for t in utf8_values(batch.column(0))], span)
             for at in range(0, len(target), STEP):
-                some = slice(at, at + STEP)
-                drawn = np.searchsorted(cumulative, rng.random(noise) * cumulative[-1])
-                nce_step(own, squares, before[some], target[some],
-                         np.minimum(drawn, len(cumulative) - 1), log_share, rate)
+                units = target[at:at + STEP]
+                again = np.flatnonzero(grouped[units])
+                nce_step(own, squares, before[at:at + STEP], [
+                    (slice(None), held.branch[units], first.draw(rng, noise), first.log_share),
+                    (again, units[again], second.draw(rng, noise), second.log_share)], rate)
             seen += len(target)
         if seen:
             flat = np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * seen
@@ -211,14 +285,15 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
 
     schema = "seen double, sums binary"
     parts = docs.select(text_col).mapInArrow(train, schema)
-    groups = max(1, math.isqrt(docs.rdd.getNumPartitions()))  # the last step adds this many sums
-    parts = parts.repartition(groups).mapInArrow(add, schema).collect()
+    for tasks in (max(1, math.isqrt(docs.rdd.getNumPartitions())), 1):
+        parts = parts.repartition(tasks).mapInArrow(add, schema)
+    parts = parts.collect()  # one row, or none without texts
     if not parts:
         return model
     mean = sum(np.frombuffer(p.sums) for p in parts) / sum(p.seen for p in parts)
     ends = np.cumsum([math.prod(s) for s in shapes])[:-1]
-    return LogBilinear(*[a.reshape(s).astype(np.float32)
-                         for a, s in zip(np.split(mean, ends), shapes)])
+    return LogBilinear(model.branch, *[a.reshape(s).astype(np.float32)
+                                       for a, s in zip(np.split(mean, ends), shapes)])
 
 
 class _Units:
@@ -240,7 +315,8 @@ class _Units:
 def train(docs: DataFrame, text_col: str, vocabulary, id_col: str = "doc_id", width: int = 16,
           span: int = 3, noise: int = 32, rate: float = 0.05, seed: int = 42) -> LogBilinear:
     """Learn from every text of ``docs`` once; no texts leave the unigram model."""
-    model = LogBilinear.start(vocabulary.value.unit_share, width, span, seed)
+    words = vocabulary.value
+    model = LogBilinear.start(words.unit_share, words.branch, width, span, seed)
     first = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col).cast("string")), F.lit(8)) == 0
     for part in (first, ~first):
         model = _train_round(docs.filter(part), text_col, vocabulary, model, noise, rate, seed)
