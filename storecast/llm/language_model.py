@@ -33,12 +33,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm.texts import documents, fold, lower_words, map_batches, utf8_values
+from storecast.llm.texts import (documents, fold, give_back, in_parts, lower_words, map_batches,
+                                 utf8_values)
 from storecast.session import scratch_path
 
 END = b""           # no word is empty, so this stands for the end of a text
 BLOCK = 8192         # tokens scored at once, enough for a matrix product per group
 STEP = 4096         # tokens per training step
+AT_ONCE = 1 << 22   # bytes of texts whose words are held at once
 FREQUENT = 100_000  # words whose counts every task holds
 FINEST = 1 << 30    # classes while words are counted; any smaller power of two merges them
 
@@ -211,15 +213,16 @@ def count_words(docs: DataFrame, text_col: str, classes: int) -> DataFrame:
                     "n": list(counts.values())}
         return step
 
-    return (map_batches(docs.select(text_col), "word binary, class int, n long", make)
+    return (map_batches(docs.select(text_col), "word binary, class int, n long", make, AT_ONCE)
             .groupBy("word", "class").agg(F.sum("n").alias("n")))
 
 
 def gather_vocabulary(counts: DataFrame, own: int, classes: int) -> Vocabulary:
     """Totals and the bounded part of the counts that every task needs."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    # Without the last step every partition would send its own FREQUENT words to the driver.
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).repartition(1).collect()
     known = {bytes(r.word): r.n for r in frequent}
-    words = [END] + [w for w in known if w != END][:own - 1]
+    words = [END] + sorted(known.keys() - {END}, key=lambda w: (-known[w], w))[:own - 1]
     size, distinct = np.zeros(classes), np.zeros(classes)
     for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         size[r["class"]], distinct[r["class"]] = r.n, r.v
@@ -261,9 +264,9 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
         first = Noise(np.bincount(held.branch, held.unit_share))
         second = Noise(np.where(grouped, held.unit_share, 0))
         cache = _Units(held)
-        for batch in batches:
+        for texts in (part for batch in batches for part in in_parts(batch, AT_ONCE)):
             before, target = _streams([cache.of(lower_words(t))
-                                       for t in utf8_values(batch.column(0))], span)
+                                       for t in utf8_values(texts.column(0))], span)
             for at in range(0, len(target), STEP):
                 units = target[at:at + STEP]
                 again = np.flatnonzero(grouped[units])
@@ -274,6 +277,8 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
         if seen:
             flat = np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * seen
             yield pa.RecordBatch.from_pydict({"seen": [float(seen)], "sums": [flat.tobytes()]})
+        cache = before = target = texts = None
+        give_back()
 
     def add(batches):
         seen, total = 0.0, 0.0
@@ -376,7 +381,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary, model: LogBiline
     path = scratch_path(spark, "text-scores")
     map_batches(docs.select(id_col, text_col), f"`{id_col}` {kind}, n_tokens long, n_known long, "
                 "base double, own double, rare array<binary>, times array<int>",
-                make).write.parquet(path)
+                make, AT_ONCE).write.parquet(path)
     scored = spark.read.parquet(path)
     # Words outside the bounded dictionary find their counts by a shuffle on the word.
     rare = (scored.select(F.col(id_col).alias("__id"), F.explode(F.arrays_zip("rare", "times")))

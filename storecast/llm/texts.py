@@ -60,7 +60,7 @@ def map_batches(df: DataFrame, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for part in _parts(batch, at_once):
+            for part in in_parts(batch, at_once):
                 out = step(part)
                 if out is not None:
                     yield pa.RecordBatch.from_arrays(
@@ -69,12 +69,13 @@ def map_batches(df: DataFrame, schema: str,
                 out = part = None
             batch = None
         step = None
-        _give_back()
+        give_back()
 
     return df.mapInArrow(run, spark_schema)
 
 
-def _parts(batch: pa.RecordBatch, at_once: int | None) -> Iterator[pa.RecordBatch]:
+def in_parts(batch: pa.RecordBatch, at_once: int | None) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``at_once`` bytes, at least a row each."""
     if at_once is None or batch.nbytes <= at_once:
         yield batch
         return
@@ -83,7 +84,7 @@ def _parts(batch: pa.RecordBatch, at_once: int | None) -> Iterator[pa.RecordBatc
         yield batch.slice(start, rows)
 
 
-def _give_back() -> None:
+def give_back() -> None:
     """Return unused memory to the system: workers wait for other tasks while one runs."""
     gc.collect()
     pa.default_memory_pool().release_unused()
