@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from oracle import assert_matches
+from pyspark.sql import functions as F
 
 from storecast.plans import reports, star
 from storecast.streaming import jobs
-from storecast.streaming.upsert import read_current, upsert_batch
+from storecast.streaming.upsert import (Board, bucket_list, read_board, read_current,
+                                        upsert_batch)
 
 
 def _split_feed(src: str, out_dir: str, parts: int) -> None:
@@ -54,23 +57,61 @@ def test_current_orders_survive_restart(spark, root, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_replayed_batch_is_not_applied_twice(spark, root, scratch):
-    lines = spark.read.parquet(os.path.join(root, "order_lines.parquet"))
-    orders = star.current_orders(spark, root).select("order_id", "order_date")
-    products = spark.read.parquet(os.path.join(root, "products.parquet"))
-    table = f"{scratch}/daily"
+def _same(got, expected):
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
-    def merge(previous, batch):
-        return jobs.merge_daily(previous, jobs.daily_line_sums(batch, orders, products))
 
-    halves = lines.randomSplit([0.5, 0.5], seed=3)
-    upsert_batch(spark, table, halves[0], 0, merge)
-    upsert_batch(spark, table, halves[1], 1, merge)
-    upsert_batch(spark, table, halves[1], 1, merge)
-    got = read_current(spark, table)
-    expected = reports.daily_order_revenue(spark, root).select(
-        "order_date", "line_count", "revenue", "cogs")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+def test_batch_rewrites_only_its_buckets_and_once(spark, scratch):
+    table, ddl = f"{scratch}/numbers", "id long, n long"
+
+    def merge(previous, batch):
+        rows = batch if previous is None else previous.unionByName(batch)
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    everything = Board(("odd",), lambda rows: rows.withColumn("odd", F.col("id") % 2),
+                       {"n": F.sum("n")}, {"n": F.sum("n")})
+    batches = [spark.createDataFrame([(i, 1) for i in range(100)], ddl),
+               spark.createDataFrame([(7, 5)], ddl), spark.createDataFrame([], ddl)]
+    for number, batch in enumerate(batches):
+        for _ in range(2):  # every batch is delivered again
+            upsert_batch(spark, table, batch, number, merge, "id", everything, buckets=8)
+    held = list(bucket_list(spark, f"{table}/v=3").values())
+    assert sorted(held) == [1] * 7 + [2]
+    rows = {r.id: r.n for r in read_current(spark, table).collect()}
+    assert rows == {i: 6 if i == 7 else 1 for i in range(100)}
+    assert {r.odd: r.n for r in read_board(spark, table).collect()} == {0: 50, 1: 55}
+
+
+@pytest.fixture
+def late_feeds(root, scratch):
+    """Lines arrive in three files before the orders' four, whose versions are shuffled."""
+    _split_feed(os.path.join(root, "order_lines.parquet"), f"{scratch}/lines", 3)
+    _split_feed(os.path.join(root, "shop_orders.parquet"), f"{scratch}/orders", 4)
+    return dict(lines_feed=f"{scratch}/lines", orders_feed=f"{scratch}/orders")
+
+
+def _run_late(start, spark, root, scratch, feeds):
+    """Lines and one order file first; the other order files after a restart."""
+    orders, table = feeds["orders_feed"], f"{scratch}/table"
+    names = sorted(os.listdir(orders))[1:]
+    os.makedirs(f"{scratch}/later")
+    for name in names:
+        os.rename(f"{orders}/{name}", f"{scratch}/later/{name}")
+    start(spark, root, table, f"{scratch}/ck", **feeds).awaitTermination()
+    for name in names:
+        os.rename(f"{scratch}/later/{name}", f"{orders}/{name}")
+    start(spark, root, table, f"{scratch}/ck", max_files_per_trigger=2, **feeds).awaitTermination()
+    return read_board(spark, table)
+
+
+def test_late_orders_move_their_revenue(spark, root, scratch, late_feeds):
+    got = _run_late(jobs.start_daily_order_revenue, spark, root, scratch, late_feeds)
+    _same(got, reports.daily_order_revenue(spark, root).select(*got.columns))
+
+
+def test_order_stages_follow_late_orders(spark, root, scratch, late_feeds):
+    got = _run_late(jobs.start_order_stages, spark, root, scratch, late_feeds)
+    assert_matches(got, jobs.ORDER_STAGES_SQL, root, key=["region", "order_status"])
 
 
 def test_stream_daily_order_revenue_equals_batch(spark, root):
