@@ -83,12 +83,16 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 42,
             .select(*kept, "shard", (F.col("__start") + F.col("__at")).alias("slot")))
 
 
+def sharded_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+    """Every document, whole, with its ``shard`` and its ``slot`` there."""
+    return shuffle_into_shards(documents(spark, root), shards)
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 16 shards whose row counts differ by at most one, in random order."""
+    """Size and checksum of every document as it lies in one of 16 shards, in random order; the
+    shards' row counts differ by at most one."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = documents(spark, root).select(
+    return sharded_documents(spark, root).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(rows, shards=16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
+        "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -116,6 +117,17 @@ def test_shards_are_exact_and_gapless(spark, docs, empty):
     assert sharding.shuffle_into_shards(empty, 5).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, docs, scratch):
+    """The texts themselves move to their shards; size and checksum are those of the moved text."""
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    moved = {r.doc_id: r for r in sharding.sharded_documents(spark, scratch).collect()}
+    assert [moved[i].text for i in range(len(TEXTS))] == TEXTS
+    for r in sharding.document_shards(spark, scratch).collect():
+        text = (TEXTS[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(text) + 1, zlib.crc32(text))
+        assert (r.shard, r.slot) == (moved[r.doc_id].shard, moved[r.doc_id].slot)
+
+
 def test_bpe_equals_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
