@@ -15,7 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     the smallest of them (first the larger ones, then the smaller ones), so that each component
     becomes a star around its smallest node after a few rounds. Each round is written out, which
     cuts the lineage. Minima are aggregated before they are joined back, and a node with very
-    many neighbours can be split over tasks.
+    many neighbours can be split over tasks. No side of a join is broadcast: the sides grow with the
+    graph, and the tables of all rounds together would fill the driver.
     """
     spark = edges.sparkSession
 
@@ -30,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     def point(pairs: DataFrame) -> DataFrame:
         """(neighbour, smallest neighbour) for every pair."""
-        return pairs.join(lowest(pairs), F.col("a") == F.col("node")).select(
+        return pairs.join(lowest(pairs).hint("merge"), F.col("a") == F.col("node")).select(
             "node", F.col("b").alias("a"), F.col("low").alias("b"))
 
     current = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -12,6 +12,8 @@ the share), the longer chains prune the candidates, and only then are all bits c
 Where more than HELD fingerprints share the values of a chain, as in a large group of near copies,
 the chain is made longer for these before they are joined. The work per fingerprint is bounded
 that way, whatever the group's size, and no possible link is lost.
+
+Tables that grow with the corpus are joined by sorting, never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -168,7 +170,7 @@ def near_fingerprints(marks: DataFrame) -> DataFrame:
         more = not (hot is None or hot.isEmpty())
         if more:
             there = there.join(hot, at, "left_anti")
-        links = here.join(there, at).filter(
+        links = here.join(there.hint("merge"), at).filter(
             (F.col("a") < F.col("b")) & _links(F.col("a"), F.col("b"), length)).select("a", "b")
         links = stored(spanning_links(links), "near-fingerprints")
         found = links if found is None else found.union(links)
@@ -192,11 +194,11 @@ def fingerprint_components(docs: DataFrame, id_col: str = "doc_id",
                   "fingerprints")
     marks = stored(rows.groupBy("bits").agg(F.min("id").alias("first")), "fingerprint-classes")
     linked = components(near_fingerprints(marks.select("bits")))
-    groups = (marks.join(linked, F.col("bits") == F.col("node"), "left")
+    groups = (marks.join(linked.hint("merge"), F.col("bits") == F.col("node"), "left")
               .withColumn("group", F.coalesce("component", "bits")))
     lowest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = groups.join(lowest, "group").select("bits", "component_id").hint("rebalance")
-    return rows.join(named, "bits").select(
+    named = groups.join(lowest.hint("merge"), "group").select("bits", "component_id").hint("rebalance")
+    return rows.join(named.hint("merge"), "bits").select(
         "id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -180,3 +180,12 @@ def test_empty_tables_and_null_texts(spark, texts):
     assert spelling.spelling_forms(docs).collect() == []
     assert sorted(map(tuple, simhash.fingerprint_components(docs).collect())) == [
         (i, "0" * 16, 1) for i, _ in texts]
+
+
+def test_fingerprint_tables_stay_off_the_driver(spark):
+    """Tables as large as the corpus are never broadcast, however small the planner takes them for."""
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, None)],
+                                 "doc_id long, text string")
+    found = simhash.fingerprint_components(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
