@@ -56,3 +56,12 @@ def test_models_stop_each_on_its_own_days(spark, days):
         valid = np.array(days.where(days.day.between(*spans[f])).select("a", "b", "y").collect())
         loss = ((model.head(stop.best_round).predict(valid[:, :2]) - valid[:, 2]) ** 2).mean()
         assert loss == pytest.approx(stop.best_loss) and stop.best_loss == min(stop.losses)
+
+
+def test_one_block_needs_no_job_per_round(spark, days):
+    """Forty rounds take fewer jobs than rounds, as a task grows many trees in a row."""
+    spark.sparkContext.setJobGroup("rounds", "boosting")
+    grown(days, {0: None, 1: None}, 40, lambda losses: None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
