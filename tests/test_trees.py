@@ -120,3 +120,14 @@ def test_boosting_prefix_and_patience(spark, toy):
     assert (stop.best_round, stop.rounds_run, stop.best_loss) == (3, 5, 3)
     assert MD.patience_rule([5, 4, 3], patience=2, max_rounds=10) is None
     assert MD.patience_rule([5, 4, 3], patience=2, max_rounds=3).rounds_run == 3
+
+
+def test_many_rows_are_looked_up_run_by_run(spark, toy, monkeypatch):
+    """Values of many rows come from tables of the splits' outcomes, not path by path."""
+    df, X = toy
+    model = RandomForestRegressor(labelCol="y", numTrees=5, maxDepth=5, seed=3).fit(df)
+    tables = TT.model_tables(spark, model, 4)
+    many = np.tile(X, (4, 1))
+    each = np.concatenate([TT.shap_block(many[i:i + 50], tables) for i in range(0, len(many), 50)])
+    monkeypatch.setattr(TT, "_follow", None)
+    np.testing.assert_allclose(TT.shap_block(many, tables), each, atol=1e-9)
