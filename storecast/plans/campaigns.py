@@ -56,7 +56,7 @@ def run_campaign_forecast(spark: SparkSession, root: str, out: str) -> DataFrame
     plan = planned_days(Tables(spark, root).promotions, hist.select("category").distinct()).cache()
     end = plan.agg(F.max("date")).first()[0] or dt.date(PLAN_YEAR, 1, 1)
     run = BoostedRun(hist, None, boost_budget(spark), SERIES)
-    run.folds()  # all at once
+    run.folds(final=True)  # all at once
     expected = SZ.seasonal_forecast(hist, SERIES, DATE, dt.date(PLAN_YEAR, 1, 1), end)
     forecast = rounded(run.forecast(expected))
     path = publish(spark, out, {

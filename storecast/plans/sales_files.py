@@ -49,7 +49,7 @@ def run_sales_file_forecast(spark: SparkSession, sales_path: str, horizon_path:
     checkpoint_root(spark)  # boosting cuts its lineage there
     sales, horizon = read_sales_csv(spark, sales_path), read_sales_csv(spark, horizon_path)
     run = BoostedRun(sales_series(sales), None, boost_budget(spark), SERIES)
-    run.folds()  # all at once
+    run.folds(final=True)  # all at once
     days = horizon.select(F.lit(0).alias("series"), "date", "revenue")
     forecast = rounded(run.forecast(days)).join(horizon.select("row_id", "date"), "date").select(
         F.col("row_id").cast("int").alias("row_id"), "date", "revenue", "cogs").cache()

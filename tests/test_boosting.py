@@ -65,3 +65,19 @@ def test_one_block_needs_no_job_per_round(spark, days):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 40
+
+
+@pytest.mark.parametrize("block_rows", [B.BLOCK_ROWS, 700])
+def test_final_model_grows_beside_the_others(spark, days, monkeypatch, block_rows):
+    """It is the model that every row gives after the best round, without a fit of its own."""
+    monkeypatch.setattr(B, "BLOCK_ROWS", block_rows)
+    first, most = dt.date(2020, 1, 1), 60 if block_rows > 1400 else 6
+    found = B.grow(days, ["a", "b"], "y", ["k"], "day",
+                   {3: (first + dt.timedelta(150), first + dt.timedelta(199))}, most,
+                   lambda losses: MD.patience_rule(losses, 3, most),
+                   dict(PARAMS, subsamplingRate=0.8), 1, final=PARAMS)
+    rounds = found[3][1].best_round
+    alone, beside = grown(days, {3: None}, rounds, lambda losses: None)[3][0], found[B.FINAL][0]
+    assert len(beside.treeWeights) == rounds > 1
+    np.testing.assert_array_equal(alone.feature, beside.feature)
+    np.testing.assert_allclose(alone.value, beside.value, atol=1e-9)
