@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
+from storecast.operators import models as MD
 from storecast.plans import comparison as C
 from storecast.plans import learned as L
 from storecast.plans.seasonal import seasonal_forecast, seasonal_holdout_evaluation
@@ -75,3 +78,11 @@ def test_best_method_must_serve_the_whole_horizon(spark):
         "store_id", "method", "revenue", "backtest_mae").count().collect()
     assert sorted(map(tuple, got), key=str) == [(1, "lag_forest", 7.0, None, 548),
                                                 (2, None, None, None, 548)]
+
+
+def test_forecasts_are_made_at_the_same_time(spark, monkeypatch):
+    """Both makers wait for each other, which only ends if they run together."""
+    monkeypatch.setattr(MD, "_task_memory_mb", lambda spark: 1000)
+    met = threading.Barrier(2, timeout=20)
+    made = MD.side_by_side(spark, a=lambda: met.wait() >= 0, b=lambda: met.wait() >= 0)
+    assert made == {"a": True, "b": True}
