@@ -67,6 +67,23 @@ def test_one_block_needs_no_job_per_round(spark, days):
     assert 0 < len(jobs) < 40
 
 
+def test_few_rows_need_no_more_jobs_for_more_rounds(spark, days):
+    """A task that has few rows goes on for long, but not after the model is to stop."""
+    jobs = {}
+    for rounds in (20, 150):
+        spark.sparkContext.setJobGroup(f"{rounds} rounds", "boosting")
+        grown(days, {0: None}, rounds, lambda losses: None)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{rounds} rounds"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[20] == jobs[150]
+    rng = np.random.default_rng(5)
+    block = dict(model=0, number=0, label=rng.normal(size=400), predicted=np.zeros(400),
+                 bins=rng.integers(0, 9, (2, 400)).astype(np.uint8), valid=np.arange(400) > 300)
+    _, trees, losses = B.more_trees(block, range(5, 90), [9, 9], PARAMS, 1, [1.0] * 5,
+                                    lambda losses: True if len(losses) == 12 else None)
+    assert len(trees) == len(losses) == 7
+
+
 @pytest.mark.parametrize("block_rows", [B.BLOCK_ROWS, 700])
 def test_final_model_grows_beside_the_others(spark, days, monkeypatch, block_rows):
     """It is the model that every row gives after the best round, without a fit of its own."""
