@@ -27,6 +27,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ from storecast.session import scratch_path
 
 END = b""           # no word is empty, so this stands for the end of a text
 BLOCK = 8192         # tokens scored at once, enough for a matrix product per group
+SMALL_SCORE = 60.0   # powers of scores up to this size can be added up as they are
 STEP = 4096         # tokens per training step
 AT_ONCE = 1 << 22   # bytes of texts whose words are held at once
 FREQUENT = 100_000  # words whose counts every task holds
@@ -130,7 +132,9 @@ def _log_shares(context: np.ndarray, vectors: np.ndarray, bias: np.ndarray,
     """Log of the chosen vector's weight among those of all ``vectors``, for every context."""
     scores = context @ vectors.T
     scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
+    # Powers of small scores neither overflow nor vanish, so only larger ones are moved.
+    if max(scores.max(), -scores.min()) > SMALL_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
     own = scores[np.arange(len(scores)), chosen]
     return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
@@ -140,13 +144,14 @@ def word_class(word: bytes, classes: int) -> int:
     return zlib.crc32(word[-3:]) % classes
 
 
-def _streams(texts: list[list[int]], span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Units before each token (tokens, span) and the tokens of all texts, ends included."""
-    padded = np.fromiter((u for t in texts for part in ([0] * span, t, [0]) for u in part),
-                         dtype=np.int32, count=sum(len(t) + span + 1 for t in texts))
-    sizes = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    first = np.cumsum(sizes + span) - sizes
-    at = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+def _streams(units: np.ndarray, lengths: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Units before each token (tokens, span) and the tokens of all texts, ends included. The texts'
+    ``units`` lie one after another."""
+    sizes = lengths + 1
+    ends = np.cumsum(sizes)
+    at = np.repeat(span * np.arange(1, len(sizes) + 1), sizes) + np.arange(sizes.sum())
+    padded = np.zeros(len(at) + span * len(sizes), dtype=np.int32)
+    padded[np.delete(at, ends - 1)] = units
     return padded[at[:, None] - np.arange(1, span + 1)], padded[at]
 
 
@@ -265,8 +270,9 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
         second = Noise(np.where(grouped, held.unit_share, 0))
         cache = _Units(held)
         for texts in (part for batch in batches for part in in_parts(batch, AT_ONCE)):
-            before, target = _streams([cache.of(lower_words(t))
-                                       for t in utf8_values(texts.column(0))], span)
+            split = [lower_words(t) for t in utf8_values(texts.column(0))]
+            before, target = _streams(cache.of(list(chain.from_iterable(split))),
+                                      np.array([len(t) for t in split], dtype=np.int64), span)
             for at in range(0, len(target), STEP):
                 units = target[at:at + STEP]
                 again = np.flatnonzero(grouped[units])
@@ -277,7 +283,7 @@ def _train_round(docs: DataFrame, text_col: str, vocabulary, model: LogBilinear,
         if seen:
             flat = np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * seen
             yield pa.RecordBatch.from_pydict({"seen": [float(seen)], "sums": [flat.tobytes()]})
-        cache = before = target = texts = None
+        cache = before = target = texts = split = None
         give_back()
 
     def add(batches):
@@ -307,14 +313,14 @@ class _Units:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.known = vocabulary, {}
 
-    def of(self, words: list[bytes]) -> list[int]:
+    def of(self, words: list[bytes]) -> np.ndarray:
         known = self.known
         if len(known) > 200_000:
             known.clear()
         for word in set(words):
             if word not in known:
                 known[word] = self.vocabulary.unit(word)
-        return [known[w] for w in words]
+        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
 
 def train(docs: DataFrame, text_col: str, vocabulary, id_col: str = "doc_id", width: int = 16,
@@ -345,37 +351,33 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary, model: LogBiline
         cache, own = _Units(held), len(held.units)
         room = held.tokens + held.words + 1
         class_log = np.log10(held.class_size)
+        count_log = {word: math.log10(n + 1) for word, n in held.counts.items()}
+        end = held.counts.get(END, 0)
 
         def step(batch: pa.RecordBatch):
             texts = [lower_words(t) for t in utf8_values(batch.column(text_col))]
-            units = [cache.of(t) for t in texts]
-            before, target = _streams(units, span)
-            sizes = np.array([len(t) + 1 for t in texts])
+            words = list(chain.from_iterable(texts))
+            lengths = np.array([len(t) for t in texts], dtype=np.int64)
+            units, sizes = cache.of(words), lengths + 1
+            before, target = _streams(units, lengths, span)
             model_log = shared.value.log_probabilities(before, target) / math.log(10)
             within = target >= own
             model_log[within] -= class_log[target[within] - own]
             starts = np.cumsum(sizes) - sizes
             score = np.add.reduceat(model_log, starts) if len(starts) else np.zeros(0)
-            base, known, rare, times = [], [], [], []
-            end = held.counts.get(END, 0)
-            for i, text in enumerate(texts):
-                logs, seen, unknown = math.log10(end + 1), int(end > 0), {}
-                for word, n in Counter(text).items():
-                    c = held.counts.get(word)
-                    if c is None:
-                        unknown[word] = n
-                        continue
-                    seen += n
-                    log = n * math.log10(c + 1)
-                    logs += log
-                    if word not in held.units:
-                        score[i] += log
-                base.append(logs - (len(text) + 1) * math.log10(room))
-                known.append(seen)
-                rare.append(list(unknown))
-                times.append(list(unknown.values()))
-            return {id_col: batch.column(id_col), "n_tokens": pa.array(sizes), "n_known": known,
-                    "base": base, "own": pa.array(score), "rare": rare, "times": times}
+            # Per word: its text and the log of its count, which is 0 where this isn't held.
+            text, log = np.repeat(np.arange(len(texts)), lengths), np.fromiter(
+                map(count_log.get, words, repeat(0.0)), float, len(words))
+            known = np.bincount(text, log > 0, len(texts)).astype(np.int64) + int(end > 0)
+            base = (np.bincount(text, log, len(texts)) + math.log10(end + 1)
+                    - sizes * math.log10(room))
+            score += np.bincount(text, np.where(units >= own, log, 0.0), len(texts))
+            rare = [Counter() for _ in texts]
+            for at in np.flatnonzero(log == 0).tolist():
+                rare[text[at]][words[at]] += 1
+            return {id_col: batch.column(id_col), "n_tokens": pa.array(sizes),
+                    "n_known": pa.array(known), "base": pa.array(base), "own": pa.array(score),
+                    "rare": [list(r) for r in rare], "times": [list(r.values()) for r in rare]}
         return step
 
     path = scratch_path(spark, "text-scores")

@@ -161,6 +161,18 @@ def test_language_model_is_normalised_and_beats_its_base(spark):
     assert set(scores[scores["doc_id"] >= 4000]["n_tokens"]) == {1}
 
 
+def test_language_model_shares_add_up_for_any_size_of_score():
+    """Large scores neither overflow nor vanish; contexts of several texts don't mix."""
+    for size in (1, 500):
+        context = np.array([[size], [-size]], np.float32).repeat(3, axis=0)
+        vectors, bias = np.array([[1], [0.5], [-1]], np.float32), np.zeros(3, np.float32)
+        shares = np.exp(language_model._log_shares(context, vectors, bias, np.arange(6) % 3))
+        np.testing.assert_allclose(shares.reshape(2, 3).sum(axis=1), 1, rtol=1e-5)
+    before, target = language_model._streams(np.array([7, 8, 9]), np.array([2, 0, 1]), 2)
+    assert target.tolist() == [7, 8, 0, 0, 9, 0]
+    assert before.tolist() == [[0, 0], [7, 0], [8, 7], [0, 0], [0, 0], [9, 0]]
+
+
 def test_language_model_grows_with_the_vocabulary():
     sizes = [language_model.model_size(n) for n in (0, 1000, 400_000, 40_000_000)]
     assert sizes[0] == sizes[1] and sizes[1] < sizes[2] < sizes[3]
